@@ -5,6 +5,7 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import sys
@@ -53,11 +54,9 @@ def duckdb_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     return cols, rel.fetchall()
 
 
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6) if abs(v) < 1e9 else float(f"{v:.9g}")
+def _exact(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if hasattr(v, "isoformat"):
         return v.isoformat()
     if isinstance(v, bool):
@@ -65,15 +64,36 @@ def _norm(v):
     return v
 
 
-def as_bag(rows) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in rows)
+def _split(row):
+    """(exact part, float part) of a row; floats are compared with a tolerance."""
+    exact, floats = [], []
+    for v in row:
+        if isinstance(v, float):
+            floats.append(v)
+            exact.append("<f>")
+        else:
+            exact.append(_exact(v))
+    return tuple(exact), tuple(floats)
+
+
+def _key(part):
+    exact, floats = part
+    return (tuple((x is None, str(type(x)), x if x is not None else 0) for x in exact),
+            tuple((math.isnan(f), f if not math.isnan(f) else 0.0) for f in floats))
+
+
+def _close(a: float, b: float) -> bool:
+    if math.isnan(a) or math.isnan(b):
+        return math.isnan(a) and math.isnan(b)
+    return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
 
 
 def assert_same_rows(spark_df, sql: str, tables_dir: str) -> None:
-    """The job's rows equal the reference SQL's rows as a multiset (floats to 1e-6)."""
+    """The job's rows equal the reference SQL's rows as a multiset (floats within 1e-9 rel)."""
     cols, expected = duckdb_rows(sql, tables_dir)
     got = [tuple(r) for r in spark_df.select(*cols).collect()]
-    a, b = as_bag(got), as_bag(expected)
-    missing = list((b - a).elements())[:5]
-    extra = list((a - b).elements())[:5]
-    assert not missing and not extra, f"missing {missing} extra {extra} ({len(got)} vs {len(expected)})"
+    a = sorted((_split(r) for r in got), key=_key)
+    b = sorted((_split(r) for r in expected), key=_key)
+    assert len(a) == len(b), f"{len(a)} rows vs {len(b)} expected; first: {a[:2]} vs {b[:2]}"
+    for x, y in zip(a, b):
+        assert x[0] == y[0] and all(_close(f, g) for f, g in zip(x[1], y[1])), f"row {x} vs {y}"
