@@ -19,10 +19,11 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "rinkcast") -> SparkSession:
+                  app_name: str = "rinkcast", driver_memory: str = "8g") -> SparkSession:
     """Create (or reuse) a session with the settings the jobs assume."""
     spark = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

@@ -24,6 +24,18 @@ from rinkcast.sources.boxscore import classify_lines, parse_data_lines
 from rinkcast.sources.situational import nan_metrics_to_null, with_metrics_map
 from rinkcast.sources.tables import table_path
 
+
+def stream_source(tables_dir: str, name: str) -> str:
+    """A streaming source path for one table: its folder, or a glob naming its file.
+
+    The file source watches folders; a table stored as a single file next to
+    others is watched through a one-file glob in its folder.
+    """
+    path = table_path(tables_dir, name)
+    if os.path.isdir(path):
+        return path
+    return os.path.join(tables_dir, f"[{name[0]}]{name[1:]}.parquet")
+
 SITUATION_KEY = ["playerId", "season", "situation", "loaded_at"]
 LINE_KEY = ["file_name", "line_no"]
 
@@ -74,7 +86,7 @@ def read_situational_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_situational_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The situational feed ingested as a stream: distinct valid rows, NaN as NULL."""
     base = scratch_path(spark, "situational-stream")
-    run_situational_stream(spark, table_path(tables_dir, "skater_situations"),
+    run_situational_stream(spark, stream_source(tables_dir, "skater_situations"),
                            os.path.join(base, "out"), os.path.join(base, "checkpoint"))
     return read_situational_ingest(spark, os.path.join(base, "out"))
 
@@ -114,7 +126,7 @@ def read_boxscore_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_boxscore_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Box-score lines ingested as a stream: one typed row per data line."""
     base = scratch_path(spark, "boxscore-stream")
-    run_boxscore_stream(spark, table_path(tables_dir, "boxscore_raw"),
+    run_boxscore_stream(spark, stream_source(tables_dir, "boxscore_raw"),
                         os.path.join(base, "out"), os.path.join(base, "checkpoint"))
     return read_boxscore_ingest(spark, os.path.join(base, "out"))
 
@@ -127,9 +139,13 @@ APPLIED_SCHEMA = "loaded_at timestamp, snapshot int"
 class SeasonTable:
     """A table keyed by (playerId, season, situation) that deliveries replace by player-season.
 
-    Each applied delivery writes a new snapshot (partitioned by season) and
-    records itself in an applied-deliveries log, so a restart resumes at the
-    first delivery not in the log and a delivery applied again changes nothing.
+    Deliveries are committed in groups: a commit merges every pending delivery
+    at once (per player-season the latest delivery wins, which is what applying
+    them one by one in load order yields), writes one new snapshot partitioned
+    by season, then records all of them in the applied-deliveries log. A stop
+    before the log is written leaves the group unapplied, so a restart resumes
+    at the first unapplied delivery, and a delivery already in the log is
+    skipped, so applying it again changes nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -143,43 +159,54 @@ class SeasonTable:
         except AnalysisException:
             return self.spark.createDataFrame([], APPLIED_SCHEMA)
 
+    def _snapshot(self) -> int | None:
+        return self.applied().agg(F.max("snapshot")).collect()[0][0]
+
     def current(self) -> DataFrame:
-        log = self.applied().agg(F.max("snapshot")).collect()[0][0]
-        if log is None:
+        snap = self._snapshot()
+        if snap is None:
             return self.spark.createDataFrame([], SITUATIONAL_SCHEMA)
         return self.spark.read.schema(SITUATIONAL_SCHEMA).parquet(
-            os.path.join(self.path, f"snapshot={log}"))
+            os.path.join(self.path, f"snapshot={snap}"))
 
-    def apply(self, delivery: DataFrame, loaded_at) -> bool:
-        """Merge one delivery; returns False when it was applied before."""
-        done = self.applied()
-        if done.filter(F.col("loaded_at") == F.lit(loaded_at)).limit(1).count():
+    def commit(self, deliveries: DataFrame, loaded_ats: list) -> bool:
+        """Merge the given deliveries (rows of those ``loaded_at`` values) in one commit."""
+        done = {r["loaded_at"] for r in self.applied().collect()}
+        pending = sorted(t for t in set(loaded_ats) if t not in done)
+        if not pending:
             return False
-        rows = (nan_metrics_to_null(delivery.filter(F.col("situation").isin(SITUATIONS)))
-                .dropDuplicates(SITUATION_KEY))
+        rows = (nan_metrics_to_null(
+            deliveries.filter(F.col("loaded_at").isin(pending) & F.col("situation").isin(SITUATIONS)))
+            .dropDuplicates(SITUATION_KEY))
         state = self.current()
-        newer = state.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_held"))
-        incoming = (rows.join(newer, PLAYER_SEASON, "left")
-                    .filter(F.col("_held").isNull() | (F.col("_held") <= F.col("loaded_at")))
-                    .drop("_held"))
-        replaced = incoming.select(*PLAYER_SEASON).distinct()
-        kept = state.join(replaced, PLAYER_SEASON, "left_anti")
-        snapshot = (done.agg(F.max("snapshot")).collect()[0][0] or 0) + 1
+        held = state.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_held"))
+        latest_new = rows.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_new"))
+        winners = (latest_new.join(held, PLAYER_SEASON, "left")
+                   .filter(F.col("_held").isNull() | (F.col("_held") <= F.col("_new"))))
+        incoming = rows.join(winners, PLAYER_SEASON, "inner").filter(
+            F.col("loaded_at") == F.col("_new")).drop("_new", "_held")
+        kept = state.join(winners.select(*PLAYER_SEASON), PLAYER_SEASON, "left_anti")
+        snapshot = (self._snapshot() or 0) + 1
         (kept.unionByName(incoming).write.mode("overwrite").partitionBy("season")
          .parquet(os.path.join(self.path, f"snapshot={snapshot}")))
-        (self.spark.createDataFrame([(loaded_at, snapshot)], APPLIED_SCHEMA)
+        (self.spark.createDataFrame([(t, snapshot) for t in pending], APPLIED_SCHEMA)
          .write.mode("append").parquet(self.log_path))
         return True
 
 
-def upsert_deliveries(spark: SparkSession, feed: DataFrame, table: SeasonTable) -> DataFrame:
-    """Apply every delivery (distinct loaded_at) of ``feed`` in load order."""
+def upsert_deliveries(spark: SparkSession, feed: DataFrame, table: SeasonTable,
+                      deliveries_per_commit: int | None = None) -> DataFrame:
+    """Apply every delivery (distinct loaded_at) of ``feed`` in load order.
+
+    ``deliveries_per_commit`` bounds how many deliveries one commit merges;
+    by default all pending deliveries are merged in a single commit.
+    """
     done = {r["loaded_at"] for r in table.applied().collect()}
-    batches = [r["loaded_at"] for r in feed.select("loaded_at").distinct().orderBy("loaded_at").collect()]
-    for loaded_at in batches:
-        if loaded_at in done:
-            continue
-        table.apply(feed.filter(F.col("loaded_at") == F.lit(loaded_at)), loaded_at)
+    batches = [r["loaded_at"] for r in feed.select("loaded_at").distinct().orderBy("loaded_at").collect()
+               if r["loaded_at"] not in done]
+    step = deliveries_per_commit or max(1, len(batches))
+    for i in range(0, len(batches), step):
+        table.commit(feed, batches[i:i + step])
     return table.current()
 
 
