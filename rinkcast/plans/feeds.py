@@ -40,6 +40,22 @@ def read_boxscore_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parse_boxscore(read_boxscore_lines(spark, tables_dir))
 
 
+def situational_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The situational feed written as headed CSV per season and read back in one scan."""
+    from rinkcast.sources.files import read_situational_csv, write_situational_csv
+    out = scratch_path(spark, "situational-csv")
+    write_situational_csv(read_situational(spark, tables_dir), out)
+    return with_metrics_map(read_situational_csv(spark, out))
+
+
+def boxscore_file_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Box-score lines written as the delivered text files, read back and parsed by position."""
+    from rinkcast.sources.files import read_box_files, write_box_files
+    out = scratch_path(spark, "boxscore-files")
+    write_box_files(read_boxscore_lines(spark, tables_dir), out)
+    return parse_boxscore(read_box_files(spark, out))
+
+
 def validate_situational_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Check every situational row; write the clean feed and the quarantine.
 

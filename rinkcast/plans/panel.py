@@ -7,7 +7,7 @@ scoring statistics and the preset-v2 fantasy points.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rinkcast.functions.columns import recode
@@ -149,9 +149,9 @@ def latest_season_leaders(spark: SparkSession, tables_dir: str) -> DataFrame:
             .filter(F.col("Fantasy_Points").isNotNull()))
     order = [F.col("Fantasy_Points").desc(), F.col("playerId").asc_nulls_last(),
              F.col("name").asc_nulls_last(), F.col("team").asc_nulls_last()]
+    # A distributed top-k (TakeOrderedAndProject); numbering the five rows is bounded work.
     top = rows.orderBy(*order).limit(5)
-    ranked = rank_rows(top, [], [("Fantasy_Points", True), ("playerId", False),
-                                 ("name", False), ("team", False)], "rank")
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return ranked.select(F.col("rank").cast("int").alias("rank"), "playerId", "name", "team",
                          "Fantasy_Points")
 
