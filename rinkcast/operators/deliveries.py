@@ -11,22 +11,36 @@ from rinkcast.presets import METRICS, SITUATIONS
 PLAYER_SEASON = ["playerId", "season"]
 
 
+def _latest_per_player_season(df: DataFrame) -> DataFrame:
+    """(playerId, season, _latest): a partial (map-side) aggregate, small after the shuffle."""
+    return (df.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_latest"))
+            .withColumnsRenamed({"playerId": "_pid", "season": "_season"}))
+
+
 def latest_delivery(df: DataFrame) -> DataFrame:
     """Rows of each player-season's greatest ``loaded_at``.
 
-    A window partitioned by player-season: each group holds a handful of rows
-    (situations x deliveries), and the hash partitioning it creates is reused by
-    the de-duplication and pivot that follow, so the feed shuffles once.
+    An aggregate and an equi-join rather than a window: the aggregate combines
+    map-side, a hot player-season in the join can be split by AQE's skew
+    handling, and a sort-merge join leaves the rows hash-partitioned by
+    player-season, which the de-duplication and pivot that follow reuse.
     """
-    w = Window.partitionBy(*PLAYER_SEASON)
-    return (df.withColumn("_latest", F.max("loaded_at").over(w))
-            .filter(F.col("loaded_at") == F.col("_latest")).drop("_latest"))
+    latest = _latest_per_player_season(df)
+    # Join keys are the player-season only; ``>=`` against the maximum means
+    # equality but stays a join condition, so the output keeps the
+    # player-season partitioning instead of one that includes loaded_at.
+    cond = ((F.col("playerId") == F.col("_pid")) & (F.col("season") == F.col("_season"))
+            & (F.col("loaded_at") >= F.col("_latest")))
+    return df.join(latest, cond, "left_semi")
 
 
 def late_rows(df: DataFrame) -> DataFrame:
     """Adds ``_is_latest``: whether the row belongs to its player-season's latest delivery."""
-    w = Window.partitionBy(*PLAYER_SEASON)
-    return df.withColumn("_is_latest", F.col("loaded_at") == F.max("loaded_at").over(w))
+    latest = _latest_per_player_season(df)
+    cond = (F.col("playerId") == F.col("_pid")) & (F.col("season") == F.col("_season"))
+    return (df.join(latest, cond, "left")
+            .withColumn("_is_latest", F.coalesce(F.col("loaded_at") == F.col("_latest"), F.lit(False)))
+            .drop("_pid", "_season", "_latest"))
 
 
 def situational_rejections(df: DataFrame) -> DataFrame:

@@ -36,6 +36,11 @@ def sf001() -> str:
     return os.path.join(data_dir(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables() -> str:
+    return os.path.join(data_dir(), "odd")
+
+
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_dir(), "sf0.001")
