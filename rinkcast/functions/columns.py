@@ -56,11 +56,6 @@ def sql_str(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def map_of(names: Iterable[str], values: Iterable[Column]) -> Column:
-    """A map<string, value> with the given literal keys, in order."""
-    names = list(names)
-    return F.map_from_arrays(F.array(*[F.lit(n) for n in names]), F.array(*list(values)))
-
 
 def map_of_columns(keys: Iterable[str], columns: Iterable[str]) -> Column:
     """map<string, value> of literal ``keys`` to ``columns``, built as one SQL expression.
@@ -71,11 +66,3 @@ def map_of_columns(keys: Iterable[str], columns: Iterable[str]) -> Column:
     ks = ", ".join(sql_str(k) for k in keys)
     vs = ", ".join(q(c) for c in columns)
     return F.expr(f"map_from_arrays(array({ks}), array({vs}))")
-
-
-def null_safe_on(left, right, keys: list[str]) -> Column:
-    """Join condition equating ``keys`` of two frames, NULL matching NULL."""
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(right[k])
-    return cond

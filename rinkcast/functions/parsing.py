@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from rinkcast.functions.columns import col_, strip_ws, unquote
+from rinkcast.functions.columns import col_, strip_ws
 
 # A comma outside double quotes: followed by an even number of quotes to the end.
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
@@ -28,10 +28,6 @@ def csv_fields(c: str | Column) -> Column:
     return F.split(col_(c), _CSV_SPLIT, -1)
 
 
-def field(fields: Column, i: int) -> Column:
-    """0-based field ``i`` with quotes removed; NULL if the line is shorter."""
-    return unquote(F.get(fields, i))
-
 
 def is_integer(c: Column) -> Column:
     return c.rlike(_INTEGER)

@@ -61,9 +61,3 @@ def weighted_score(weights: dict[str, Decimal], columns: list[str],
     for t in terms[1:]:
         total = total + t
     return total.cast("double")
-
-
-def term_columns(weights: dict[str, Decimal], columns: list[str]) -> list[str]:
-    """The scored columns of a preset that are present in ``columns``."""
-    present = set(columns)
-    return [c for c in weights if c in present]

@@ -26,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkcast.session import reliable_checkpoint
+
 OrderSpec = tuple  # (column, descending[, nulls_last])
 
 DEFAULT_ROWS_PER_BUCKET = 1_000_000
@@ -66,8 +68,7 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Ord
         F.count(F.lit(1)).alias("_n"),
         F.percentile_approx(value, qs, 1000).alias("_bounds"),
     )
-    bounds = (stats.filter(F.col("_n") > F.lit(rows_per_bucket))
-              .select(*pb, "_bounds").checkpoint(eager=True))
+    bounds = reliable_checkpoint(stats.filter(F.col("_n") > F.lit(rows_per_bucket)).select(*pb, "_bounds"))
 
     if pb:
         renamed = bounds.select(*[F.col(k).alias(f"_b{i}") for i, k in enumerate(pb)], "_bounds")
@@ -104,10 +105,3 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Ord
     w = Window.partitionBy(*keys).orderBy(*[_order_column(s) for s in order_by])
     local = F.row_number().over(w) if method == "row_number" else F.rank().over(w)
     return placed.withColumn(output, (local + F.col("_off")).cast("long")).drop("_bucket", "_off")
-
-
-def top_per_group(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[OrderSpec],
-                  k: int, output: str = "rank", **kwargs) -> DataFrame:
-    """The first ``k`` rows of each group in the given total order, numbered from 1."""
-    ranked = rank_rows(df, partition_by, order_by, output, "row_number", **kwargs)
-    return ranked.filter(F.col(output) <= k)

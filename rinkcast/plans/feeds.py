@@ -10,18 +10,18 @@ from rinkcast.functions.scoring import preset_weights
 from rinkcast.functions.scoring import weighted_score as score_column
 from rinkcast.operators.deliveries import late_rows, situational_rejections
 from rinkcast.operators.link import (BOX_PROJECTION, BOX_RENAMES, box_link_side,
-                                     distinct_box_rows, fingerprint_pairs,
+                                     fingerprint_pairs,
                                      fingerprint_unmatched, name_key_box,
                                      name_key_situational, name_team_pairs, project_columns,
                                      rename_columns)
 from rinkcast.operators.deliveries import latest_delivery
 from rinkcast.functions.columns import q
 from rinkcast.operators.pivot import (PIVOT_KEYS, WIDE_METRICS, cell_exprs, cells_from_by_sit,
-                                      pivot_by_situation, pivot_latest, pivot_rows,
+                                      pivot_by_situation, pivot_latest,
                                       with_cells_map)
 from rinkcast.presets import (METRICS, NAME_PANEL_STATISTIC_SOURCES, PANEL_STATISTIC_SOURCES,
                               SITUATIONS, TEAM_ALIASES)
-from rinkcast.session import scratch_path
+from rinkcast.session import reliable_checkpoint, scratch_path
 from rinkcast.sources.boxscore import classify_lines, parse_boxscore, read_boxscore_lines
 from rinkcast.sources.situational import (nan_metrics_to_null, read_situational,
                                           with_metrics_map)
@@ -129,7 +129,7 @@ def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     season, and the tables are stacked by column name, absent columns NULL.
     """
     situ = read_situational(spark, tables_dir)
-    by_sit = pivot_by_situation(latest_delivery(situ)).checkpoint(eager=True)
+    by_sit = reliable_checkpoint(pivot_by_situation(latest_delivery(situ)))
     present = (by_sit.select("season", F.explode(F.map_keys("_by_sit")).alias("situation"))
                .distinct().collect())
     by_season: dict[int, set[str]] = {}

@@ -21,7 +21,7 @@ from rinkcast.plans.feeds import (read_boxscore_feed, scored_pairs, season_panel
                                   weights_table)
 from rinkcast.functions.scoring import preset_weights, weighted_score
 from rinkcast.presets import PANEL_STATISTIC_SOURCES, TEAM_ALIASES
-from rinkcast.session import scratch_path
+from rinkcast.session import reliable_checkpoint, scratch_path
 from rinkcast.sources.situational import read_situational
 
 PANEL_COLUMNS = ["playerId", "season", "name", "team", "position", "games_played", "Goals",
@@ -196,7 +196,7 @@ def ordinal_codes(df: DataFrame, columns: list[str]) -> DataFrame:
 def ordinal_encode_frame(df: DataFrame, masked: tuple[str, ...] = ("Name",)) -> DataFrame:
     """Replace every column by its dense code (NULL -> -1); masked columns become 0."""
     columns = [c for c in df.columns if c not in masked]
-    codes = ordinal_codes(df, columns).checkpoint(eager=True)
+    codes = reliable_checkpoint(ordinal_codes(df, columns))
     out = df
     for i, c in enumerate(columns):
         lookup = codes.filter(F.col("col") == i).select(

@@ -9,7 +9,7 @@ from rinkcast.operators.features import (feature_frame, feature_names, features_
                                          fit_vocabulary, one_hot)
 from rinkcast.operators.windows import consecutive_windows, slot_suffix, unique_rows
 from rinkcast.plans.panel import PANEL_COLUMNS, build_panel
-from rinkcast.session import scratch_path
+from rinkcast.session import reliable_checkpoint, scratch_path
 
 # Panel columns carried per slot: everything but the entity and past fantasy points.
 SLOT_COLUMNS = [c for c in PANEL_COLUMNS if c not in ("playerId", "Fantasy_Points")]
@@ -83,7 +83,8 @@ def attach_next_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled windows for k of 1, 2, 3; one training table written per horizon."""
-    panel = unique_panel_of(build_panel(spark, tables_dir))
+    # Three writes read the panel: materialise it once instead of rebuilding it per horizon.
+    panel = reliable_checkpoint(unique_panel_of(build_panel(spark, tables_dir)))
     base = scratch_path(spark, "training-windows")
     frames = []
     for k in HORIZONS:

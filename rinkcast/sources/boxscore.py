@@ -67,7 +67,3 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return (classify_lines(lines)
             .filter(F.col("_kind").isin("field_count", "not_integer"))
             .select("file_name", "line_no", "line", F.col("_kind").alias("reason")))
-
-
-def read_boxscore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parse_boxscore(read_boxscore_lines(spark, tables_dir))

@@ -8,14 +8,10 @@ from __future__ import annotations
 import datetime
 import math
 import os
-import sys
-from collections import Counter
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from rinkcast.session import build_session  # noqa: E402
+from rinkcast.session import build_session
 
 TABLES = ["skater_situations", "boxscore_raw", "ranked_lists", "ensemble_members",
           "member_predictions", "scoring_weights", "orders", "customer", "nation"]

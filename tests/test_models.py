@@ -53,3 +53,19 @@ def test_forest_regressor_beats_the_mean_and_reloads_exactly(spark):
     a = {r["id"]: r["prediction"] for r in model.transform(df).select("id", "prediction").collect()}
     b = {r["id"]: r["prediction"] for r in again.transform(df).select("id", "prediction").collect()}
     assert a == b
+
+
+def test_resume_trains_unfinished_members_once(spark, sf0001):
+    from rinkcast.models.ensemble import EnsembleConfig
+    from rinkcast.plans.forecast import resume_ensemble_run
+
+    quick = EnsembleConfig(forest=ForestParams(num_trees=5, max_depth=4),
+                           neural=NeuralParams(rounds=2, local_epochs=2))
+    model_dir = os.path.join(tempfile.mkdtemp(prefix="resume-"), "runs")
+    first = resume_ensemble_run(spark, sf0001, model_dir, quick).collect()
+    assert first and all(r["status"] == "complete" for r in first)
+    assert any(r["retrained"] for r in first)
+    second = resume_ensemble_run(spark, sf0001, model_dir, quick).collect()
+    assert len(second) == len(first) and not any(r["retrained"] for r in second)
+    assert {(r["run_id"], r["horizon"], r["family"], r["member"], r["seed"]) for r in first} == \
+        {(r["run_id"], r["horizon"], r["family"], r["member"], r["seed"]) for r in second}

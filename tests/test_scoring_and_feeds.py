@@ -9,7 +9,6 @@ import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from rinkcast.functions.scoring import weighted_score
 from rinkcast.operators.link import box_link_side, fingerprint_pairs

@@ -6,7 +6,6 @@ import datetime
 import os
 import tempfile
 
-from pyspark.sql import functions as F
 
 from rinkcast.plans.predictions import read_ranking_csv, write_ranking_csv
 from rinkcast.presets import BOXSCORE_RAW_SCHEMA, METRICS, SITUATIONAL_SCHEMA
