@@ -22,7 +22,8 @@ from rinkcast.operators.pivot import (PIVOT_KEYS, WIDE_METRICS, cell_exprs, cell
 from rinkcast.presets import (METRICS, NAME_PANEL_STATISTIC_SOURCES, PANEL_STATISTIC_SOURCES,
                               SITUATIONS, TEAM_ALIASES)
 from rinkcast.session import reliable_checkpoint, scratch_path
-from rinkcast.sources.boxscore import classify_lines, parse_boxscore, read_boxscore_lines
+from rinkcast.sources.boxscore import (classify_lines, parse_boxscore, read_boxscore_lines,
+                                       season_from_file_name)
 from rinkcast.sources.situational import (nan_metrics_to_null, read_situational,
                                           with_metrics_map)
 from rinkcast.sources.tables import read_table
@@ -35,6 +36,20 @@ def read_situational_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     return with_metrics_map(nan_metrics_to_null(read_situational(spark, tables_dir)))
 
 
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows each feed's validation rejects, per feed, season and reason."""
+    situ = (situational_rejections(read_situational(spark, tables_dir))
+            .filter(F.col("reason").isNotNull())
+            .select("playerId", "season", "situation", "loaded_at", "reason").dropDuplicates()
+            .select(F.lit("situational").alias("feed"), "season", "reason"))
+    box = (classify_lines(read_boxscore_lines(spark, tables_dir))
+           .filter(F.col("_kind").isin("field_count", "not_integer"))
+           .select(F.lit("boxscore").alias("feed"), season_from_file_name().alias("season"),
+                   F.col("_kind").alias("reason")))
+    return situ.unionByName(box).groupBy("feed", "season", "reason").agg(
+        F.count(F.lit(1)).alias("n_rows"))
+
+
 def read_boxscore_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed box-score rows: banner and header skipped, season from the file name."""
     return parse_boxscore(read_boxscore_lines(spark, tables_dir))

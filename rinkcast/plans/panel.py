@@ -213,3 +213,19 @@ def ordinal_encode_frame(df: DataFrame, masked: tuple[str, ...] = ("Name",)) ->
 def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The name-keyed panel with every column replaced by its 0-based dense code."""
     return ordinal_encode_frame(season_panel_by_name(spark, tables_dir))
+
+
+def player_season_trend(spark: SparkSession, tables_dir: str, seasons: int = 3) -> DataFrame:
+    """Least-squares slope of fantasy points per season over the panel's last ``seasons`` seasons.
+
+    Players need a panel row with a score in each of those seasons; the slope is
+    a mergeable aggregate, so a player's rows are combined map-side.
+    """
+    unique = unique_rows(build_panel(spark, tables_dir), ["playerId", "season"])
+    latest = unique.agg(F.max("season").alias("_L"))
+    recent = (unique.join(F.broadcast(latest), F.col("season") > F.col("_L") - seasons)
+              .filter(F.col("Fantasy_Points").isNotNull()))
+    return (recent.groupBy("playerId")
+            .agg(F.count(F.lit(1)).alias("n_seasons"),
+                 F.regr_slope(F.col("Fantasy_Points"), F.col("season").cast("double")).alias("slope"))
+            .filter(F.col("n_seasons") == seasons))

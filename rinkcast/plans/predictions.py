@@ -204,3 +204,13 @@ def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                       F.when(constant | F.isnan("_c"), F.lit(None).cast("double"))
                       .otherwise(F.col("_c")).alias("rank_corr"),
                       "mean_abs_rank_gap")
+
+
+def ensemble_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spread of the complete members' predictions per run and player."""
+    _, rows = members_and_rows(spark, tables_dir)
+    return rows.groupBy("run_id", "playerId").agg(
+        F.count("prediction").alias("n_predicted"),
+        F.min("prediction").alias("min_prediction"),
+        F.max("prediction").alias("max_prediction"),
+        F.stddev_pop("prediction").alias("stddev_prediction"))
