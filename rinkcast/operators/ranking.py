@@ -16,6 +16,7 @@ cut into value ranges of the first ordering column:
    offset is added.
 
 The boundaries are checkpointed so every branch of the plan sees the same ones.
+When no group exceeds ``rows_per_bucket`` the plain window is used directly.
 The result equals the plain window's on every input.
 """
 
@@ -69,6 +70,11 @@ def rank_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Ord
         F.percentile_approx(value, qs, 1000).alias("_bounds"),
     )
     bounds = reliable_checkpoint(stats.filter(F.col("_n") > F.lit(rows_per_bucket)).select(*pb, "_bounds"))
+    if bounds.isEmpty():
+        # Every group fits one task: the plain window is exact and cheapest.
+        w = Window.partitionBy(*pb).orderBy(*[_order_column(s) for s in order_by])
+        local = F.row_number().over(w) if method == "row_number" else F.rank().over(w)
+        return df.withColumn(output, local.cast("long"))
 
     if pb:
         renamed = bounds.select(*[F.col(k).alias(f"_b{i}") for i, k in enumerate(pb)], "_bounds")

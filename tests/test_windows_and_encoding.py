@@ -66,8 +66,10 @@ def test_bucketed_ranking_equals_plain_window(spark):
     rows = [(random.choice([1, 1, 1, 2, None]), random.choice([None, 1.0, 2.0] + [random.random() for _ in range(4)]), i)
             for i in range(600)]
     df = spark.createDataFrame(rows, "g int, v double, id long")
-    for method, fn in (("row_number", F.row_number()), ("rank", F.rank())):
-        ours = rank_rows(df, ["g"], [("v", True), ("id", False)], "r", method, rows_per_bucket=5, max_buckets=8)
+    cases = [(m, fn, rpb) for m, fn in (("row_number", F.row_number()), ("rank", F.rank()))
+             for rpb in (5, 1_000_000)]          # range-bucketed path and plain-window path
+    for method, fn, rpb in cases:
+        ours = rank_rows(df, ["g"], [("v", True), ("id", False)], "r", method, rows_per_bucket=rpb, max_buckets=8)
         w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("id").asc_nulls_last())
         plain = df.withColumn("r", fn.over(w).cast("long"))
         assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
