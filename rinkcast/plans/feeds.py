@@ -77,15 +77,27 @@ def validate_situational_feed(spark: SparkSession, tables_dir: str) -> DataFrame
     Both tables are written by one job, partitioned by ``status``; the
     quarantine is returned, one row per distinct rejected row.
     """
-    checked = situational_rejections(read_situational(spark, tables_dir))
-    out = scratch_path(spark, "situational-validated")
-    (checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("status").parquet(out))
-    quarantine = spark.read.parquet(out).filter(F.col("status") == "quarantine")
+    _, quarantine = write_validated_feed(spark, read_situational(spark, tables_dir),
+                                         scratch_path(spark, "situational-validated"))
     return (quarantine.select("playerId", "season", "situation", "loaded_at", "reason")
             .dropDuplicates())
 
 
+def write_validated_feed(spark: SparkSession, feed: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Check every row once and write the clean feed and the quarantine (with reason).
+
+    Both tables come from one job, as ``status=clean`` and ``status=quarantine``
+    folders of ``out_dir``; returns them read back.
+    """
+    checked = situational_rejections(feed)
+    (checked.withColumn("status", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+     .write.mode("overwrite").partitionBy("status").parquet(out_dir))
+    stored = spark.read.parquet(out_dir)
+    clean = stored.filter(F.col("status") == "clean").drop("status", "reason")
+    quarantine = stored.filter(F.col("status") == "quarantine").drop("status")
+    return clean, quarantine
+
+
 def validate_boxscore_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write box-score lines that are not banner, header, blank or data to a quarantine table."""
     classified = classify_lines(read_boxscore_lines(spark, tables_dir))

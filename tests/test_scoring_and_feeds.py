@@ -120,3 +120,23 @@ def test_fingerprint_link_separates_namesakes(spark):
                               box_link_side(parse_boxscore(box)))
     got = sorted((r["playerId"], r["line_no"]) for r in pairs.collect())
     assert got == [(1, 3), (2, 4)]
+
+
+def test_validation_writes_clean_feed_and_quarantine(spark, tmp_path):
+    from rinkcast.plans.feeds import write_validated_feed
+
+    bad_games = list(_situ_row(2, 2019, "Bad Games", "all", T0))
+    bad_games[6] = 0
+    wrong_season = list(_situ_row(3, 2019, "Wrong File", "all", T0))
+    wrong_season[-2] = "situational_2018.csv"
+    negative = list(_situ_row(4, 2019, "Negative", "all", T0, goals=-1.0))
+    rows = [_situ_row(1, 2019, "Good Row", "all", T0), _situ_row(1, 2019, "Good Row", "5on5", T0),
+            _situ_row(1, 2019, "Good Row", "4on4", T0), tuple(bad_games), tuple(wrong_season),
+            tuple(negative), _situ_row(5, 2019, "No Subtotal", "5on5", T0)]
+    feed = spark.createDataFrame(rows, SITUATIONAL_SCHEMA)
+    clean, quarantine = write_validated_feed(spark, feed, str(tmp_path / "validated"))
+    reasons = {r["playerId"]: r["reason"] for r in quarantine.collect()}
+    assert reasons == {1: "bad_situation", 2: "bad_games", 3: "season_mismatch", 4: "negative_metric",
+                       5: "missing_all"}
+    assert sorted(r["situation"] for r in clean.collect()) == ["5on5", "all"]
+    assert clean.count() + quarantine.count() == feed.count()
