@@ -214,3 +214,19 @@ def ensemble_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("prediction").alias("min_prediction"),
         F.max("prediction").alias("max_prediction"),
         F.stddev_pop("prediction").alias("stddev_prediction"))
+
+
+def draft_tiers(spark: SparkSession, tables_dir: str, tiers: int = 10) -> DataFrame:
+    """Per run, each player's draft tier (1 = best) from approximate quantiles of the forecast.
+
+    Quantile boundaries come from a mergeable sketch per run (one small row per
+    run); a player's tier is 1 plus the number of boundaries above its
+    averaged prediction, so tiers follow the ranking and hold about equal shares.
+    """
+    avg = ensemble_average(spark, tables_dir)
+    qs = [i / tiers for i in range(1, tiers)]
+    bounds = avg.groupBy("run_id").agg(F.percentile_approx("prediction", qs, 10000).alias("_b"))
+    above = F.size(F.filter(F.col("_b"), lambda b: b > F.col("prediction")))
+    return (avg.join(bounds, "run_id", "inner")
+            .select("run_id", "playerId", "name", "prediction", "rank",
+                    (F.lit(1) + above).cast("int").alias("tier")))

@@ -53,3 +53,18 @@ def test_md5_prefix_matches_python(spark):
     expected = int(hashlib.md5(text.encode()).hexdigest()[:8], 16)
     got = spark.createDataFrame([(text,)], "s string").select(md5_prefix_int(F.col("s"))).first()[0]
     assert got == expected
+
+
+def test_draft_tiers_follow_the_ranking(spark, sf001):
+    from rinkcast.plans.predictions import draft_tiers
+
+    rows = draft_tiers(spark, sf001).collect()
+    assert rows and all(1 <= r["tier"] <= 10 for r in rows)
+    by_run = {}
+    for r in rows:
+        by_run.setdefault(r["run_id"], []).append(r)
+    for players in by_run.values():
+        players.sort(key=lambda r: r["rank"])
+        tiers = [r["tier"] for r in players]
+        assert tiers == sorted(tiers)          # a better rank never gets a worse tier
+        assert tiers[0] == 1
