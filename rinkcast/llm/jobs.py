@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.llm import content_dedup, decontamination, html_text, personal_data, quality, simhash
-from rinkcast.llm import sentencepiece_codec, token_counts as word_pieces
+from rinkcast.llm import content_dedup, decontamination, html_text, language_model, personal_data, quality, simhash
+from rinkcast.llm import sentencepiece_codec, substring_dedup, token_counts as word_pieces
 from rinkcast.sources.tables import read_table
 
 GOOD_QUALITY = 0.7
@@ -28,6 +28,12 @@ def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         sentencepiece_codec.encode_and_decode(read_table(spark, tables_dir, "documents")))
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document without the passages of 20 words or more that an earlier one has, as a digest of what is kept."""
+    kept = substring_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, so that training on them would spoil the benchmark."""
     return decontamination.contained_items(
@@ -53,6 +59,11 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         personal_data.spans_as_text("spans").alias("spans"))
 
 
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a bigram model of the others; fold 1 of 5 is held out to measure it."""
+    return language_model.score_texts(read_table(spark, tables_dir, "documents"), _fold("doc_id", 5) == 1)
+
+
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel:
     """A model from the labels outside fold 2 of 4, which stays for measuring it."""
     labels = read_table(spark, tables_dir, "labels").where((_fold("doc_id", 4) != 2) & F.col("quality").isNotNull())
