@@ -46,6 +46,15 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values with equal bytes side by side, so that small ones take little room once compressed."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(data: bytes, dtype: type = np.uint64) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(dtype).ravel()
+
+
 def rolling(values: np.ndarray, width: int, base: int = BASE) -> np.ndarray:
     """Hash of each run of ``width`` values, for every start."""
     total = np.zeros(max(0, len(values) - width + 1), dtype=np.uint64)
@@ -107,7 +116,7 @@ class Blocks:
 
         ``questions`` gets a block's documents (sorted by id, then text), and the answers
         to an earlier question if given. It returns sorted distinct keys
-        (uint64) and arrays that say something about each key.
+        (uint64) and arrays of 64-bit values that say something about each key.
         """
         owners = self.count
 
@@ -117,8 +126,8 @@ class Blocks:
             used = np.flatnonzero(np.diff(cuts))
             return pa.table({
                 "owner": pa.array(used, pa.int32()), "block": pa.array(np.repeat(docs["block"][0].as_py(), len(used)), pa.int32()),
-                "keys": pa.array([keys[cuts[i]:cuts[i + 1]].tobytes() for i in used], pa.binary()),
-                "data": pa.array([b"".join(a[cuts[i]:cuts[i + 1]].tobytes() for a in about) for i in used], pa.binary())})
+                "keys": pa.array([packed(np.diff(keys[cuts[i]:cuts[i + 1]], prepend=np.uint64(0))) for i in used], pa.binary()),
+                "data": pa.array([packed(np.concatenate([a[cuts[i]:cuts[i + 1]] for a in about])) if about else b"" for i in used], pa.binary())})
 
         return self.each(lambda *tables: sent(tables[0], *questions(*tables)), ASK, answers)
 
@@ -142,7 +151,7 @@ def answered(asked: DataFrame, answer: Callable[[np.ndarray, list[bytes], np.nda
     """
     def own(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("block")
-        parts = [np.frombuffer(k, dtype=np.uint64) for k in rows["keys"].to_pylist()]
+        parts = [np.cumsum(unpacked(k), dtype=np.uint64) for k in rows["keys"].to_pylist()]
         cuts = np.cumsum([0, *map(len, parts)])
         data = list(answer(np.concatenate(parts), rows["data"].to_pylist(), cuts))
         return pa.table({"block": rows["block"], "owner": rows["owner"], "data": pa.array(data, pa.binary())})

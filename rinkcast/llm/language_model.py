@@ -14,15 +14,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rinkcast.llm.blocks import Blocks, answered, mixed, word_hashes
+from rinkcast.llm.blocks import Blocks, answered, mixed, packed, unpacked, word_hashes
 
 END = np.uint64(0x5851F42D4C957F2C)  # ends a text and comes before its first word
 PAIR = np.uint64(0x2545F4914F6CDD1D)
 ONE = np.uint64(1)
 TOP = np.uint64(1 << 63)
 BUCKETS = 64
-STEPS = 4  # deleted counts are gathered in steps of a quarter of a doubling
-NEVER = -9999
+STEPS = 2  # deleted counts are gathered in steps of half a doubling
+NEVER = -999
+WIDE = 2048  # room for the steps when three numbers become one
 TOKENS, KINDS = -1, -2
 
 
@@ -41,7 +42,7 @@ class _Counted:
     def __init__(self, docs: pa.Table, answers: pa.Table):
         tokens, pairs, self.lengths = _tokens(docs["text"].to_pylist())
         keys, which = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
-        totals = np.concatenate([np.frombuffer(d, dtype=np.uint64) for d in answers["data"].to_pylist()])
+        totals = np.concatenate([unpacked(d) for d in answers["data"].to_pylist()])
         self.kinds = int((((totals & TOP) > 0) & (keys & ONE == 0) & (totals != TOP)).sum())
         counts = (totals & ~TOP).astype(np.int64)[which]
         self.word, self.pair = counts[:len(tokens)], counts[len(tokens):]
@@ -55,18 +56,18 @@ def _asked(docs: pa.Table) -> tuple[np.ndarray, ...]:
     tokens, pairs, lengths = _tokens(docs["text"].to_pylist())
     keys, which = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
     training = np.tile(np.repeat(~docs["held_out"].to_numpy(), lengths), 2)
-    return keys, np.bincount(which[training], minlength=len(keys)).astype(np.uint32)
+    return keys, np.bincount(which[training], minlength=len(keys)).astype(np.uint64)
 
 
 def _sums(keys: np.ndarray, data: list[bytes], cuts: np.ndarray):
     """The corpus-wide count of each key; its top bit is set for one block only, so that kinds can be counted."""
     _, first, which = np.unique(keys, return_index=True, return_inverse=True)
     # Sums stay exact: a double holds whole numbers up to 2**53.
-    totals = np.bincount(which, weights=np.concatenate([np.frombuffer(d, np.uint32) for d in data]))
+    totals = np.bincount(which, weights=np.concatenate([unpacked(d) for d in data]))
     totals = totals.astype(np.uint64)[which]
     totals[first] |= TOP
     for begin, end in zip(cuts, cuts[1:]):
-        yield totals[begin:end].tobytes()
+        yield packed(totals[begin:end])
 
 
 def _bucket(context: np.ndarray) -> np.ndarray:
@@ -84,9 +85,10 @@ def _deleted_counts(docs: pa.Table, answers: pa.Table) -> pa.Table:
     seen = _Counted(docs, answers)
     use = seen.training
     word, pair, context = seen.word[use], seen.pair[use], seen.context[use]
-    rows = np.column_stack([_bucket(context), _step((pair - 1) / np.maximum(context - 1, 1)), _step(word - 1.0)])
-    found, n = np.unique(rows, axis=0, return_counts=True) if len(rows) else (np.empty((0, 3), np.int64), np.empty(0, np.int64))
-    found = np.concatenate([found, [[TOKENS, 0, 0], [KINDS, 0, 0]]]).astype(np.int64)
+    shares = _step((pair - 1) / np.maximum(context - 1, 1)), _step(word - 1.0)
+    codes, n = np.unique((_bucket(context) * WIDE + shares[0] + WIDE // 2) * WIDE + shares[1] + WIDE // 2, return_counts=True)
+    found = np.column_stack([codes // WIDE**2, codes // WIDE % WIDE - WIDE // 2, codes % WIDE - WIDE // 2])
+    found = np.concatenate([found, [[TOKENS, 0, 0], [KINDS, 0, 0]]])
     n = np.concatenate([n, [int(use.sum()), seen.kinds]]).astype(np.int64)
     return pa.table([*found.T, n], names=["bucket", "pair_step", "word_step", "n"])
 

@@ -10,13 +10,11 @@ anchors that several blocks share are extended to their full length and compared
 
 from __future__ import annotations
 
-import hashlib
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rinkcast.llm.blocks import BASE, LAST_ID, Blocks, answered, rolling, word_hashes
+from rinkcast.llm.blocks import BASE, LAST_ID, Blocks, answered, rolling, unpacked, word_hashes
 
 WINDOW_WORDS = 20
 # Each remainder by 13 is the difference of two of these.
@@ -56,7 +54,7 @@ def _flags(answers: pa.Table) -> np.ndarray:
 
 def _elsewhere_first(keys: np.ndarray, data: list[bytes], cuts: np.ndarray):
     """The windows (both hashes) that a smaller id in another block has too."""
-    pairs = [np.frombuffer(d, dtype=np.int64).reshape(2, -1) for d in data]
+    pairs = [unpacked(d, np.int64).reshape(2, -1) for d in data]
     second, ids = np.concatenate(pairs, axis=1)
     order = np.lexsort((ids, second, keys))
     same = (keys[order][1:] == keys[order][:-1]) & (second[order][1:] == second[order][:-1])
