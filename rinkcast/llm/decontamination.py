@@ -15,6 +15,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rinkcast.session import reliable_checkpoint
+
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
@@ -72,7 +74,8 @@ def contained_items(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
         .withColumn("place", F.row_number().over(by_item.orderBy(F.xxhash64("hash"), "shingle")))
         .where(F.col("place") <= lacking + 1).select("item", F.col("hash").alias("shingle"))
     )
-    candidates = (
+    # Used twice below, and small: written once, so that the documents are searched once.
+    candidates = reliable_checkpoint(
         _shingles(docs, id_column, text_column, lambda words: F.xxhash64(*words))
         .join(sketch, "shingle").select("id", "item").distinct()
     )

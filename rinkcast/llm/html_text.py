@@ -60,8 +60,10 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in VOID_TAGS:
             return
-        if tag == "p" and self._at("p") > self._at("article", "div", "section", "td", "li", "blockquote", "main", "body"):
-            self._close(self._at("p"))
+        if tag == "p":  # ends an open paragraph that no other block is inside
+            inner = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] not in INLINE_TAGS), 0)
+            if self.open[inner][0] == "p":
+                del self.open[inner:]
         left_out = self.open[-1][2] or tag in ASIDE_TAGS or any(
             value and name in ("class", "id", "role") and tag not in ("html", "body", "main", "article")
             and ASIDE_NAMES.search(value) for name, value in attrs)
@@ -71,18 +73,13 @@ class _Lines(HTMLParser):
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
 
-    def _at(self, *tags: str) -> int:
-        return next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] in tags), 0)
-
-    def _close(self, at: int) -> None:
-        del self.open[at:]
-
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE_TAGS:
             self.end_line()
         self.tags += 1
-        if at := self._at(tag):
-            self._close(at)
+        at = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] == tag), 0)
+        if at:
+            del self.open[at:]
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:

@@ -185,7 +185,8 @@ class Codec:
                     run = bytearray()
                 parts.append(surfaces[i])
             text = "".join(parts) + _utf8(run)
-        return text[1:] if text.startswith(" ") else text
+        first = next((i for i in ids if surfaces[i]), None)
+        return text[1:] if text.startswith(" ") and first not in bytes_of else text
 
 
 def _utf8(run: bytearray) -> str:
