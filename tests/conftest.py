@@ -14,7 +14,8 @@ import pytest
 from rinkcast.session import build_session
 
 TABLES = ["skater_situations", "boxscore_raw", "ranked_lists", "ensemble_members",
-          "member_predictions", "scoring_weights", "orders", "customer", "nation"]
+          "member_predictions", "scoring_weights", "orders", "customer", "nation",
+          "documents", "benchmark"]
 
 
 def data_dir() -> str:
