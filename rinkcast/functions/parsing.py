@@ -9,8 +9,8 @@ from rinkcast.functions.columns import col_, strip_ws
 
 # A comma outside double quotes: followed by an even number of quotes to the end.
 _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
-_INTEGER = r"^[+-]?[0-9]+$"
-_OPTIONAL_INTEGER = r"^([+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_OPTIONAL_INTEGER = r"^([+-]?[0-9]+)?\z"
 
 # Outside-list entry: '12. Name, TEAM (C3)'. Groups: rank, name, team, position, position rank.
 RANKED_ENTRY_PATTERN = r"^([0-9]+)\. *(.+?), *([A-Za-z.]{2,}) *\(([A-Za-z]+)([0-9]+)\)$"

@@ -67,6 +67,17 @@ def pivot_latest(situational: DataFrame, metrics: list[str] | None = None) -> Da
     return pivot_rows(latest_delivery(situational), metrics)
 
 
+def latest_totals(situational: DataFrame, metrics: list[str]) -> DataFrame:
+    """PIVOT_KEYS and ``all_{metric}`` of the latest delivery's 'all' rows: the pivot for jobs that need no more.
+
+    The scan reads only these metrics and the join moves only these columns. A
+    player-season whose latest delivery has no 'all' row is missing.
+    """
+    rows = latest_delivery(situational).filter(F.col("situation") == "all")
+    return rows.select(*PIVOT_KEYS, *[F.nanvl(m, F.lit(None).cast("double")).alias(f"all_{m}")
+                                      for m in metrics]).dropDuplicates()
+
+
 def cells_from_by_sit(by_sit: DataFrame) -> DataFrame:
     """``cells map<string,double>`` with all 410 keys straight from ``_by_sit``."""
     nulls = f"array_repeat(CAST(NULL AS DOUBLE), {len(METRICS)})"

@@ -17,7 +17,7 @@ from rinkcast.operators.link import (BOX_PROJECTION, BOX_RENAMES, box_link_side,
 from rinkcast.operators.deliveries import latest_delivery
 from rinkcast.functions.columns import q
 from rinkcast.operators.pivot import (PIVOT_KEYS, WIDE_METRICS, cell_exprs, cells_from_by_sit,
-                                      pivot_by_situation, pivot_latest,
+                                      latest_totals, pivot_by_situation, pivot_latest,
                                       with_cells_map)
 from rinkcast.presets import (METRICS, NAME_PANEL_STATISTIC_SOURCES, PANEL_STATISTIC_SOURCES,
                               SITUATIONS, TEAM_ALIASES)
@@ -223,7 +223,10 @@ def wide_season_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fingerprint_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide situational rows linked to the box rows they fingerprint-match."""
     box = box_link_side(read_boxscore_feed(spark, tables_dir))
-    return fingerprint_pairs(wide_season_table(spark, tables_dir), box)
+    # A row links on its totals, so player-seasons without an 'all' row cannot be missed here.
+    metrics = sorted({"I_F_shotsOnGoal", "I_F_hits"} | {
+        source.removeprefix("all_") for source in PANEL_STATISTIC_SOURCES.values() if source.startswith("all_")})
+    return fingerprint_pairs(latest_totals(read_situational(spark, tables_dir), metrics), box)
 
 
 def fingerprint_join(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -41,21 +41,17 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_season_panel(spark: SparkSession, tables_dir: str) -> str:
-    """Validate the feed, build the wide panel and write it partitioned by season.
+    """Report failing feed rows, build the wide panel and write it partitioned by season.
 
-    Row-level failures (bad situation, games, season or a negative metric) go to
-    a quarantine table next to the clean feed; a delivery without an 'all' row
-    is reported there but stays in the feed, because it is still the latest
-    delivery of its player-season. Returns the wide panel's path.
+    Validation is a report beside the panel: failing rows go to a quarantine
+    table with their reason, and a latest delivery with such rows stays the
+    latest, so figures it corrected never return. Returns the wide panel's path.
     """
-    checked = situational_rejections(read_situational(spark, tables_dir))
-    feed_dir = scratch_path(spark, "situational-validated")
-    (checked.withColumn("status", F.when(F.col("reason").isNull() | (F.col("reason") == "missing_all"),
-                                         "clean").otherwise("quarantine"))
-     .write.mode("overwrite").partitionBy("status").parquet(feed_dir))
-    clean = spark.read.parquet(feed_dir).filter(F.col("status") == "clean").drop("status", "reason")
+    feed = read_situational(spark, tables_dir)
+    (situational_rejections(feed).filter(F.col("reason").isNotNull())
+     .write.parquet(scratch_path(spark, "situational-quarantine")))
     box = box_link_side(read_boxscore_feed(spark, tables_dir))
-    pairs = fingerprint_pairs(pivot_latest(clean), box)
+    pairs = fingerprint_pairs(pivot_latest(feed), box)
     named = pairs.withColumns({s: F.col(src) for s, src in PANEL_STATISTIC_SOURCES.items() if s != src})
     weights = preset_weights(weights_table(spark, tables_dir), "v2")
     wide = (named.withColumn("Fantasy_Points", weighted_score(weights, named.columns))

@@ -175,12 +175,12 @@ class SeasonTable:
         pending = sorted(t for t in set(loaded_ats) if t not in done)
         if not pending:
             return False
-        rows = (nan_metrics_to_null(
-            deliveries.filter(F.col("loaded_at").isin(pending) & F.col("situation").isin(SITUATIONS)))
-            .dropDuplicates(SITUATION_KEY))
+        delivered = deliveries.filter(F.col("loaded_at").isin(pending))
+        rows = nan_metrics_to_null(delivered.filter(F.col("situation").isin(SITUATIONS))).dropDuplicates(SITUATION_KEY)
         state = self.current()
         held = state.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_held"))
-        latest_new = rows.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_new"))
+        # A delivery replaces every player-season it names, even one of which no row is valid.
+        latest_new = delivered.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_new"))
         winners = (latest_new.join(held, PLAYER_SEASON, "left")
                    .filter(F.col("_held").isNull() | (F.col("_held") <= F.col("_new"))))
         incoming = rows.join(winners, PLAYER_SEASON, "inner").filter(

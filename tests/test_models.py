@@ -69,3 +69,43 @@ def test_resume_trains_unfinished_members_once(spark, sf0001):
     assert len(second) == len(first) and not any(r["retrained"] for r in second)
     assert {(r["run_id"], r["horizon"], r["family"], r["member"], r["seed"]) for r in first} == \
         {(r["run_id"], r["horizon"], r["family"], r["member"], r["seed"]) for r in second}
+
+
+def test_saved_members_predict_alike_on_a_panel_with_another_team(spark, sf0001, tmp_path):
+    """Members keep their own feature columns and horizons when the panel's teams change."""
+    import shutil
+
+    from rinkcast.models.ensemble import EnsembleConfig
+    from rinkcast.models.neural import NeuralParams
+    from rinkcast.plans.forecast import forecast_ranking
+    config = EnsembleConfig(members={(2, "neural_net"): 1}, neural=NeuralParams(rounds=1))
+    models, later = str(tmp_path / "models"), tmp_path / "later"
+    before = {r.playerId: r.prediction for r in forecast_ranking(spark, sf0001, models, config).collect()}
+    later.mkdir()
+    for name in ("boxscore_raw", "scoring_weights"):
+        shutil.copy(f"{sf0001}/{name}.parquet", later / f"{name}.parquet")
+    feed = spark.read.parquet(f"{sf0001}/skater_situations.parquet")
+    moved = feed.agg({"playerId": "min"}).first()[0]
+    feed.withColumn("team", F.when(F.col("playerId") == moved, "AAA").otherwise(F.col("team"))).write.parquet(
+        str(later / "skater_situations.parquet"))
+    after = {r.playerId: r.prediction for r in forecast_ranking(spark, str(later), models).collect()}
+    assert before.keys() == after.keys() and before
+    assert all(abs(after[p] - v) < 1e-9 for p, v in before.items() if p != moved)
+
+
+def test_a_rejected_correction_stays_the_latest_delivery(spark):
+    """A correction with an impossible metric is reported, but the figures that it replaced stay away."""
+    from rinkcast.operators.pivot import latest_totals
+    rows = [(1, 2020, "A", "BOS", "C", 10, "all", 1.0, 1), (1, 2020, "A", "BOS", "C", 10, "all", -2.0, 2)]
+    feed = spark.createDataFrame(rows, "playerId long, season int, name string, team string, position string, "
+                                 "games_played int, situation string, I_F_goals double, loaded_at int")
+    assert [r.all_I_F_goals for r in latest_totals(feed, ["I_F_goals"]).collect()] == [-2.0]
+
+
+def test_identity_reads_few_feed_columns(spark, sf001):
+    import re
+
+    from rinkcast.plans.panel import latest_identity
+    plan = latest_identity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scans = [s for s in re.findall(r"ReadSchema: struct<([^\n]*)", plan) if "playerId" in s]
+    assert scans and all(s.count(":") <= 16 for s in scans)
