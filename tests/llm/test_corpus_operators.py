@@ -75,6 +75,10 @@ def test_equal_texts_form_groups(docs):
         assert r.text_sha256 == hashlib.sha256(text.encode()).hexdigest()
 
 
+def test_exact_groups_equal_reference_sql(spark, sf001):
+    assert_same_rows(jobs.exact_duplicate_groups(spark, sf001), content_dedup.EXACT_GROUPS_SQL, sf001)
+
+
 def test_a_group_cut_by_splitters_stays_one_group(spark):
     many = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 == 0, F.lit("same"))
                                     .otherwise(F.col("id").cast("string")).alias("text")).repartition(7)
