@@ -14,24 +14,19 @@ from pyspark.sql import functions as F
 
 from rinkcast.presets import STATISTIC_COLUMNS
 
-# Largest preset accepted for compilation into an expression.
-MAX_PRESET_ROWS = 1000
-
 _EXACT = "decimal(24,6)"
 
 
 def preset_weights(weights: DataFrame, preset: str) -> dict[str, Decimal]:
     """Statistic -> weight for one preset, keyed by scored-column name."""
     rows = (weights.filter(F.col("preset") == preset)
-            .select("statistic", "weight").limit(MAX_PRESET_ROWS + 1).collect())
-    if len(rows) > MAX_PRESET_ROWS:
-        raise ValueError(f"preset {preset!r} has more than {MAX_PRESET_ROWS} weights")
+            .groupBy("statistic").agg(F.sum("weight").alias("weight")).collect())
     if not rows:
         raise ValueError(f"preset {preset!r} has no weights")
     out: dict[str, Decimal] = {}
     for r in rows:
         column = STATISTIC_COLUMNS.get(r["statistic"], r["statistic"])
-        out[column] = out.get(column, Decimal(0)) + Decimal(r["weight"])
+        out[column] = out.get(column, Decimal(0)) + r["weight"]
     return out
 
 

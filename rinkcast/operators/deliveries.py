@@ -9,6 +9,8 @@ from rinkcast.functions.columns import q
 from rinkcast.presets import METRICS, SITUATIONS
 
 PLAYER_SEASON = ["playerId", "season"]
+# Rows of the situational feed that agree on these columns are copies of each other.
+DELIVERED_ROW = ["playerId", "season", "situation", "loaded_at"]
 
 
 def _latest_per_player_season(df: DataFrame) -> DataFrame:
@@ -64,11 +66,3 @@ def situational_rejections(df: DataFrame) -> DataFrame:
               .when(negative, F.lit("negative_metric"))
               .when(F.coalesce(has_all, F.lit(0)) == 0, F.lit("missing_all")))
     return df.withColumn("reason", reason)
-
-
-def split_valid(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(accepted rows, rejected rows with reason) of the situational feed."""
-    checked = situational_rejections(df)
-    accepted = checked.filter(F.col("reason").isNull()).drop("reason")
-    rejected = checked.filter(F.col("reason").isNotNull())
-    return accepted, rejected

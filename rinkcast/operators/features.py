@@ -23,9 +23,6 @@ NUMERIC_SLOT_COLUMNS = ["games_played", "Goals", "Assists", "Plus_Minus", "PIM",
                         "Hits", "Blocked_Shots"]
 CATEGORICAL_SLOT_COLUMNS = ["team", "position"]
 
-# Largest vocabulary expanded into indicator columns.
-MAX_LEVELS = 500
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -41,15 +38,13 @@ class Vocabulary:
 
 
 def fit_vocabulary(panel: DataFrame, columns: list[str] = CATEGORICAL_SLOT_COLUMNS) -> Vocabulary:
-    """Distinct non-NULL values of each categorical column (a small aggregate)."""
-    levels = {}
-    for c in columns:
-        rows = (panel.select(c).filter(F.col(c).isNotNull()).distinct()
-                .limit(MAX_LEVELS + 1).collect())
-        if len(rows) > MAX_LEVELS:
-            raise ValueError(f"column {c!r} has more than {MAX_LEVELS} levels")
-        levels[c] = tuple(sorted(r[0] for r in rows))
-    return Vocabulary(levels)
+    """Distinct non-NULL values of each categorical column, in order.
+
+    Each level becomes a column, so the levels are part of the schema and as few
+    as a table can have columns.
+    """
+    sets = panel.agg(*[F.sort_array(F.collect_set(c)).alias(c) for c in columns]).first()
+    return Vocabulary({c: tuple(sets[c]) for c in columns})
 
 
 def one_hot_exprs(vocab: Vocabulary, suffix: str = "") -> list[str]:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.columns import recode
 from rinkcast.functions.labels import composite_key
-from rinkcast.operators.deliveries import latest_delivery
+from rinkcast.operators.deliveries import DELIVERED_ROW, latest_delivery
 from rinkcast.presets import BOX_FIELDS, NAME_KEY_TEAM_ALIASES
 
 # Box-score columns the link and the score need, and their names on the situational side.
@@ -93,13 +93,14 @@ def fingerprint_unmatched(wide: DataFrame, box_side: DataFrame) -> tuple[DataFra
     box = keyed.join(wide, _link_condition(wide, keyed), "left_anti")
     box = box.select("file_name", "line_no", F.col("_b_season").alias("season"),
                      F.col("_b_name").alias("name"), F.col("_b_games").alias("games"),
-                     F.col("_b_sog").alias("sog"), F.col("_b_hits").alias("hits"))
+                     F.col("_b_sog").alias("sog"), F.col("_b_hits").alias("hits"),
+                     "Assists", "Plus_Minus", "PP_Goals", "PP_Assists", "SH_Goals", "SH_Assists")
     return situ, box
 
 
 def name_key_situational(situational: DataFrame) -> DataFrame:
     """'all' rows of each player-season's latest delivery, once, with the name-team key."""
-    rows = latest_delivery(situational).filter(F.col("situation") == "all").dropDuplicates()
+    rows = latest_delivery(situational).filter(F.col("situation") == "all").dropDuplicates(DELIVERED_ROW)
     team = recode("team", NAME_KEY_TEAM_ALIASES)
     return rows.withColumn("team", team).withColumn("key", composite_key("name", "team"))
 
@@ -110,13 +111,17 @@ def name_key_box(box: DataFrame) -> DataFrame:
     return box.withColumn("team", team).withColumn("key", composite_key("player_name", "team"))
 
 
-def name_team_pairs(situ_keyed: DataFrame, box_keyed: DataFrame) -> DataFrame:
-    """Pairs with equal season and equal non-NULL key."""
+def name_team_pairs(situ_keyed: DataFrame, box_keyed: DataFrame, carry: tuple[str, str] | None = None) -> DataFrame:
+    """Pairs with equal season and equal non-NULL key.
+
+    ``carry`` names one more column of each side to keep.
+    """
+    situ_more, box_more = ([carry[0]], [carry[1]]) if carry else ([], [])
     s = situ_keyed.select("season", "key", "playerId",
                           F.nanvl("faceoffsWon", F.lit(None).cast("double")).alias("faceoffsWon"),
-                          F.nanvl("faceoffsLost", F.lit(None).cast("double")).alias("faceoffsLost"))
+                          F.nanvl("faceoffsLost", F.lit(None).cast("double")).alias("faceoffsLost"), *situ_more)
     b = box_keyed.select("season", "key", "file_name", "line_no", "g", "a", "plus_minus", "pim",
-                         "pp_g", "pp_a", "sh_g", "sh_a", "hits", "blk")
+                         "pp_g", "pp_a", "sh_g", "sh_a", "hits", "blk", *box_more)
     return s.join(b, ["season", "key"], "inner").select(
         "season", "key", "playerId", "file_name", "line_no", "g", "a", "plus_minus", "pim",
-        "pp_g", "pp_a", "sh_g", "sh_a", "hits", "blk", "faceoffsWon", "faceoffsLost")
+        "pp_g", "pp_a", "sh_g", "sh_a", "hits", "blk", "faceoffsWon", "faceoffsLost", *situ_more, *box_more)

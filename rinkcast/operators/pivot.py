@@ -78,13 +78,25 @@ def latest_totals(situational: DataFrame, metrics: list[str]) -> DataFrame:
                                       for m in metrics]).dropDuplicates()
 
 
-def cells_from_by_sit(by_sit: DataFrame) -> DataFrame:
-    """``cells map<string,double>`` with all 410 keys straight from ``_by_sit``."""
+def season_totals(situational: DataFrame, metrics: list[str]) -> DataFrame:
+    """As ``latest_totals``, but a player-season without an 'all' row stays, with NULL metrics."""
+    rows = latest_delivery(situational).filter(F.col("situation").isin(SITUATIONS))
+    return rows.groupBy(*PIVOT_KEYS).agg(*[
+        F.max(F.when(F.col("situation") == "all", F.nanvl(m, F.lit(None).cast("double")))).alias(f"all_{m}")
+        for m in metrics])
+
+
+def cell_values() -> str:
+    """SQL of all cells of ``_by_sit`` as one array, in the order of ``WIDE_METRICS``."""
     nulls = f"array_repeat(CAST(NULL AS DOUBLE), {len(METRICS)})"
     values = ", ".join(f"coalesce(_by_sit[{sql_str(s)}], {nulls})" for s in SITUATIONS)
+    return f"flatten(array({values}))"
+
+
+def cells_from_by_sit(by_sit: DataFrame) -> DataFrame:
+    """``cells map<string,double>`` with all 410 keys straight from ``_by_sit``."""
     keys = ", ".join(sql_str(k) for k in WIDE_METRICS)
-    cells = F.expr(f"map_from_arrays(array({keys}), flatten(array({values})))")
-    return by_sit.select(*PIVOT_KEYS, cells.alias("cells"))
+    return by_sit.select(*PIVOT_KEYS, F.expr(f"map_from_arrays(array({keys}), {cell_values()})").alias("cells"))
 
 
 def with_cells_map(wide: DataFrame) -> DataFrame:

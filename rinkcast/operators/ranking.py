@@ -2,22 +2,18 @@
 
 A plain ``row_number().over(Window.partitionBy(g).orderBy(...))`` puts every row
 of a group into a single task, so one hot group (a run, a season, a list) that
-holds a third of all rows would serialize the job. Instead, large groups are
-cut into value ranges of the first ordering column:
-
-1. per group, count rows and take approximate quantiles of the first ordering
-   column (partial aggregation, no raw shuffle); only groups larger than
-   ``rows_per_bucket`` keep their boundaries, so the boundary table stays small;
-2. each row gets the index of its range (equal first-key values always share a
-   range, so ties never straddle two ranges);
-3. counts per (group, range) give each range's offset, a cumulative sum over a
-   table with one row per range;
-4. rows are ranked inside their (group, range) with an ordinary window and the
-   offset is added.
-
-The boundaries are checkpointed so every branch of the plan sees the same ones.
-When no group exceeds ``rows_per_bucket`` the plain window is used directly.
-The result equals the plain window's on every input.
+holds a third of all rows would serialize the job. Here the rows are first cut
+into ranges of the full order, groups and tie-breakers included:
+
+1. the input is stored once, and its row count gives the number of ranges;
+2. ``repartitionByRange`` puts each range of (group, order) into one partition,
+   whose number is stored with its rows, so every later step sees the same cut;
+3. the totals per (group, range) give each range's offset, a cumulative sum over
+   a table with about one row per group and range;
+4. an ordinary window counts inside (group, range), and the offset is added.
+
+Ranks with ties count distinct values instead of rows: equal values become one
+row with their number, so a value that many rows share is combined map-side.
 """
 
 from __future__ import annotations
@@ -31,8 +27,7 @@ from rinkcast.session import reliable_checkpoint
 
 OrderSpec = tuple  # (column, descending[, nulls_last])
 
-DEFAULT_ROWS_PER_BUCKET = 1_000_000
-DEFAULT_MAX_BUCKETS = 256
+DEFAULT_ROWS_PER_RANGE = 1_000_000
 
 
 def _order_column(spec: OrderSpec) -> Column:
@@ -44,70 +39,50 @@ def _order_column(spec: OrderSpec) -> Column:
     return c.asc_nulls_last() if nulls_last else c.asc_nulls_first()
 
 
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Inner join on ``keys`` where NULL equals NULL; the keys of ``left`` stay."""
+    renamed = right.withColumnsRenamed({k: f"_r{i}" for i, k in enumerate(keys)})
+    cond = F.lit(True)
+    for i, k in enumerate(keys):
+        cond = cond & F.col(k).eqNullSafe(F.col(f"_r{i}"))
+    return left.join(renamed, cond, "inner").drop(*[f"_r{i}" for i in range(len(keys))])
+
+
+def _count_before(rows: DataFrame, groups: list[str], order_by: Sequence[OrderSpec],
+                  n_ranges: int) -> DataFrame:
+    """Add ``_before``: the sum of ``_weight`` over the group's rows that come earlier."""
+    order = [_order_column(s) for s in order_by]
+    ranged = reliable_checkpoint(
+        rows.repartitionByRange(n_ranges, *[F.col(g) for g in groups], *order)
+        .withColumn("_range", F.spark_partition_id()))
+    keys = [*groups, "_range"]
+    earlier_ranges = Window.partitionBy(*groups).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*keys).agg(F.sum("_weight").alias("_total")).select(
+        *keys, F.coalesce(F.sum("_total").over(earlier_ranges), F.lit(0)).alias("_offset"))
+    earlier_rows = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (_join_null_safe(ranged, offsets, keys)
+            .withColumn("_before", F.coalesce(F.sum("_weight").over(earlier_rows), F.lit(0)) + F.col("_offset"))
+            .drop("_range", "_offset", "_weight"))
+
+
 def rank_rows(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[OrderSpec],
               output: str, method: str = "row_number",
-              rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-              max_buckets: int = DEFAULT_MAX_BUCKETS) -> DataFrame:
-    """Add ``output``: 1-based position of each row within its group.
+              rows_per_range: int = DEFAULT_ROWS_PER_RANGE) -> DataFrame:
+    """Add ``output`` (long): 1-based position of each row within its group.
 
     ``method='row_number'`` numbers rows 1, 2, 3 in the given order (the order
-    must be total for a deterministic result); ``method='rank'`` gives tied rows
-    the same rank, 1 plus the number of rows strictly before them.
-    The first ordering column must be numeric.
+    must be total for a deterministic result); ``method='rank'`` gives rows equal
+    in all ordering columns the same rank, 1 plus the number of rows before them.
     """
     if method not in ("row_number", "rank"):
         raise ValueError(f"unknown ranking method {method!r}")
-    pb = list(partition_by)
-    first = order_by[0]
-    first_name, first_desc = first[0], first[1]
-    first_nulls_last = first[2] if len(first) > 2 else True
-    n_bounds = max_buckets - 1
-    qs = [i / max_buckets for i in range(1, max_buckets)]
-    value = F.col(first_name).cast("double")
-
-    stats = df.groupBy(*pb).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.percentile_approx(value, qs, 1000).alias("_bounds"),
-    )
-    bounds = reliable_checkpoint(stats.filter(F.col("_n") > F.lit(rows_per_bucket)).select(*pb, "_bounds"))
-    if bounds.isEmpty():
-        # Every group fits one task: the plain window is exact and cheapest.
-        w = Window.partitionBy(*pb).orderBy(*[_order_column(s) for s in order_by])
-        local = F.row_number().over(w) if method == "row_number" else F.rank().over(w)
-        return df.withColumn(output, local.cast("long"))
-
-    if pb:
-        renamed = bounds.select(*[F.col(k).alias(f"_b{i}") for i, k in enumerate(pb)], "_bounds")
-        cond = F.lit(True)
-        for i, k in enumerate(pb):
-            cond = cond & F.col(k).eqNullSafe(F.col(f"_b{i}"))
-        joined = df.join(renamed, cond, "left").drop(*[f"_b{i}" for i in range(len(pb))])
+    groups = list(partition_by)
+    stored = reliable_checkpoint(df)
+    n_ranges = max(1, -(-stored.count() // rows_per_range))
+    if method == "row_number":
+        placed = _count_before(stored.withColumn("_weight", F.lit(1)), groups, order_by, n_ranges)
     else:
-        # A single global group: at most one boundary row, so broadcasting is bounded.
-        joined = df.join(F.broadcast(bounds.select("_bounds")), F.lit(True), "left")
-
-    below = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col("_v")))
-    asc_bucket = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(below)
-    bucket = (F.lit(n_bounds) - asc_bucket) if first_desc else asc_bucket
-    null_bucket = F.lit(max_buckets if first_nulls_last else -1)
-    with_bucket = (joined.withColumn("_v", value)
-                   .withColumn("_bucket", F.when(F.col("_v").isNull(), null_bucket)
-                               .otherwise(bucket).cast("int"))
-                   .drop("_bounds", "_v"))
-
-    keys = pb + ["_bucket"]
-    counts = with_bucket.groupBy(*keys).agg(F.count(F.lit(1)).alias("_cnt"))
-    w_off = (Window.partitionBy(*pb).orderBy("_bucket")
-             .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w_off), F.lit(0)))
-    offsets = offsets.drop("_cnt")
-
-    offsets = offsets.select(*[F.col(k).alias(f"_o{i}") for i, k in enumerate(keys)], "_off")
-    cond = F.lit(True)
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_o{i}"))
-    placed = with_bucket.join(offsets, cond, "inner").drop(*[f"_o{i}" for i in range(len(keys))])
-
-    w = Window.partitionBy(*keys).orderBy(*[_order_column(s) for s in order_by])
-    local = F.row_number().over(w) if method == "row_number" else F.rank().over(w)
-    return placed.withColumn(output, (local + F.col("_off")).cast("long")).drop("_bucket", "_off")
+        keys = list(dict.fromkeys([*groups, *[s[0] for s in order_by]]))
+        values = stored.groupBy(*keys).agg(F.count(F.lit(1)).alias("_weight"))
+        placed = _join_null_safe(stored, _count_before(values, groups, order_by, n_ranges), keys)
+    return placed.withColumn(output, (F.col("_before") + 1).cast("long")).drop("_before")

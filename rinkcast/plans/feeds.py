@@ -2,29 +2,34 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkcast.functions.columns import recode
 from rinkcast.functions.scoring import preset_weights
 from rinkcast.functions.scoring import weighted_score as score_column
-from rinkcast.operators.deliveries import late_rows, situational_rejections
+from rinkcast.operators.deliveries import (DELIVERED_ROW, late_rows, latest_delivery,
+                                           situational_rejections)
+from rinkcast.operators.encoding import encode, fit_codes
 from rinkcast.operators.link import (BOX_PROJECTION, BOX_RENAMES, box_link_side,
                                      fingerprint_pairs,
                                      fingerprint_unmatched, name_key_box,
                                      name_key_situational, name_team_pairs, project_columns,
                                      rename_columns)
-from rinkcast.operators.deliveries import latest_delivery
 from rinkcast.functions.columns import q
 from rinkcast.operators.pivot import (PIVOT_KEYS, WIDE_METRICS, cell_exprs, cells_from_by_sit,
-                                      latest_totals, pivot_by_situation, pivot_latest,
+                                      latest_totals, pivot_by_situation, season_totals,
                                       with_cells_map)
-from rinkcast.presets import (METRICS, NAME_PANEL_STATISTIC_SOURCES, PANEL_STATISTIC_SOURCES,
+from rinkcast.presets import (BOX_FIELDS, METRICS, NAME_PANEL_STATISTIC_SOURCES, PANEL_STATISTIC_SOURCES,
                               SITUATIONS, TEAM_ALIASES)
-from rinkcast.session import reliable_checkpoint, scratch_path
+from rinkcast.session import scratch_path
 from rinkcast.sources.boxscore import (classify_lines, parse_boxscore, read_boxscore_lines,
                                        season_from_file_name)
-from rinkcast.sources.situational import (nan_metrics_to_null, read_situational,
+from rinkcast.sources.situational import (KEY_COLUMNS, nan_metrics_to_null, read_situational,
                                           with_metrics_map)
 from rinkcast.sources.tables import read_table
 
@@ -151,12 +156,15 @@ def pivot_situations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def union_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-season pivots, each holding only its season's situations, stacked by name.
 
-    The situation map of every player-season is computed once and checkpointed;
-    each season's table then projects only the situations present in that
+    The situation map of every player-season is stored once, partitioned by season;
+    each season's table then reads its own files and projects only the situations present in that
     season, and the tables are stacked by column name, absent columns NULL.
     """
     situ = read_situational(spark, tables_dir)
-    by_sit = reliable_checkpoint(pivot_by_situation(latest_delivery(situ)))
+    stored = scratch_path(spark, "season-pivots")
+    pivots = pivot_by_situation(latest_delivery(situ))
+    pivots.write.partitionBy("season").parquet(stored)
+    by_sit = spark.read.schema(pivots.schema).parquet(stored)
     present = (by_sit.select("season", F.explode(F.map_keys("_by_sit")).alias("situation"))
                .distinct().collect())
     by_season: dict[int, set[str]] = {}
@@ -197,7 +205,7 @@ def pivot_cell_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def duplicate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Names held by two or more player ids in one season (exact comparison)."""
     rows = (read_situational(spark, tables_dir).filter(F.col("situation").isin(SITUATIONS))
-            .dropDuplicates())
+            .dropDuplicates(DELIVERED_ROW))
     return (rows.groupBy("season", "name")
             .agg(F.count_distinct("playerId").alias("n_players"), F.count(F.lit(1)).alias("n_rows"))
             .filter(F.col("n_players") >= 2))
@@ -216,17 +224,16 @@ def feed_coverage_by_season(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- links
 
 
-def wide_season_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return pivot_latest(read_situational(spark, tables_dir))
+LINK_METRICS = ["I_F_shotsOnGoal", "I_F_hits"]
+PANEL_METRICS = sorted({*LINK_METRICS} | {
+    source.removeprefix("all_") for source in PANEL_STATISTIC_SOURCES.values() if source.startswith("all_")})
 
 
 def fingerprint_link(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wide situational rows linked to the box rows they fingerprint-match."""
     box = box_link_side(read_boxscore_feed(spark, tables_dir))
     # A row links on its totals, so player-seasons without an 'all' row cannot be missed here.
-    metrics = sorted({"I_F_shotsOnGoal", "I_F_hits"} | {
-        source.removeprefix("all_") for source in PANEL_STATISTIC_SOURCES.values() if source.startswith("all_")})
-    return fingerprint_pairs(latest_totals(read_situational(spark, tables_dir), metrics), box)
+    return fingerprint_pairs(latest_totals(read_situational(spark, tables_dir), PANEL_METRICS), box)
 
 
 def fingerprint_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -240,7 +247,7 @@ def fingerprint_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def unmatched_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of either feed that the fingerprint link leaves without a partner."""
     box = box_link_side(read_boxscore_feed(spark, tables_dir))
-    situ, boxu = fingerprint_unmatched(wide_season_table(spark, tables_dir), box)
+    situ, boxu = fingerprint_unmatched(season_totals(read_situational(spark, tables_dir), LINK_METRICS), box)
     s = situ.select(F.lit("situational").alias("feed"), "season", "playerId",
                     F.lit(None).cast("string").alias("file_name"),
                     F.lit(None).cast("int").alias("line_no"), "name",
@@ -255,7 +262,7 @@ def unmatched_feed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feed_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per season: rows of each side, linked pairs and rows left unmatched."""
     box = box_link_side(read_boxscore_feed(spark, tables_dir))
-    wide = wide_season_table(spark, tables_dir)
+    wide = season_totals(read_situational(spark, tables_dir), LINK_METRICS)
     pairs = fingerprint_pairs(wide, box)
     situ_u, box_u = fingerprint_unmatched(wide, box)
 
@@ -303,13 +310,16 @@ def weights_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "scoring_weights")
 
 
-def scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprint pairs with the twelve statistics named and scored by preset v2."""
-    pairs = fingerprint_link(spark, tables_dir)
+def with_fantasy_points(pairs: DataFrame, weights: DataFrame) -> DataFrame:
+    """Add the twelve statistics under their names and the preset-v2 score."""
     named = pairs.withColumns({stat: F.col(src) for stat, src in PANEL_STATISTIC_SOURCES.items()
                                if stat != src})
-    weights = preset_weights(weights_table(spark, tables_dir), "v2")
-    return named.withColumn("Fantasy_Points", score_column(weights, named.columns))
+    return named.withColumn("Fantasy_Points", score_column(preset_weights(weights, "v2"), named.columns))
+
+
+def scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint pairs with the twelve statistics named and scored by preset v2."""
+    return with_fantasy_points(fingerprint_link(spark, tables_dir), weights_table(spark, tables_dir))
 
 
 def weighted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,11 +339,10 @@ def legacy_weighted_score(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("file_name", "line_no", "season", "player_name", "Fantasy_Points"))
 
 
-def truncated_scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def truncated_scored_pairs(pairs: DataFrame, weights: DataFrame) -> DataFrame:
     """Name-team pairs with the v1 score over truncated statistics and a term check."""
-    pairs = name_team_link(spark, tables_dir)
     named = pairs.withColumns({stat: F.col(src) for stat, src in NAME_PANEL_STATISTIC_SOURCES.items()})
-    weights = preset_weights(weights_table(spark, tables_dir), "v1")
+    weights = preset_weights(weights, "v1")
     terms = [c for c in weights if c in named.columns]
     complete = F.lit(True)
     for t in terms:
@@ -344,7 +353,7 @@ def truncated_scored_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _truncated_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    scored = truncated_scored_pairs(spark, tables_dir)
+    scored = truncated_scored_pairs(name_team_link(spark, tables_dir), weights_table(spark, tables_dir))
     out = scratch_path(spark, "name-pairs")
     (scored.withColumn("status", F.when(F.col("_complete"), "clean").otherwise("quarantine"))
      .drop("_complete").write.mode("overwrite").partitionBy("status").parquet(out))
@@ -369,3 +378,72 @@ def season_panel_by_name(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The name-keyed season panel: scored name-team pairs, identical rows once."""
     pairs = _truncated_with_quarantine(spark, tables_dir)
     return pairs.withColumn("Name", F.col("key")).select(*NAME_PANEL_COLUMNS).dropDuplicates()
+
+
+@F.pandas_udf(T.StringType())
+def composed(text: pd.Series) -> pd.Series:
+    """Unicode NFC form, for which Spark has no built-in function."""
+    return text.map(lambda t: None if t is None else unicodedata.normalize("NFC", t))
+
+
+def recover_pairs(situational: DataFrame, box: DataFrame) -> DataFrame:
+    """Rows of both sides that alone share a season, a number of games and a normalised name.
+
+    Each side is reduced to one row per key before the join, so a name that many
+    rows share is combined map-side and never multiplies.
+    """
+    def only_rows(side: DataFrame, games: str, label: str) -> DataFrame:
+        keyed = side.select("season", F.col(games).cast("long").alias("_games"),
+                            F.trim(composed("name")).alias("_name"), F.struct(*side.columns).alias(label))
+        return (keyed.groupBy("season", "_games", "_name")
+                .agg(F.count(F.lit(1)).alias("_n"), F.first(label).alias(label))
+                .filter(F.col("_n") == 1).drop("_n"))
+
+    return only_rows(situational, "games_played", "s").join(
+        only_rows(box, "games", "b"), ["season", "_games", "_name"], "inner").select("s", "b")
+
+
+def recover_unlinked_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Player-seasons that the fingerprint link loses to a small disagreement, paired by name and scored."""
+    box = box_link_side(read_boxscore_feed(spark, tables_dir))
+    situ, boxu = fingerprint_unmatched(season_totals(read_situational(spark, tables_dir), PANEL_METRICS), box)
+    pairs = recover_pairs(situ, boxu).select(
+        "s.*", "b.file_name", "b.line_no", "b.Assists", "b.Plus_Minus", "b.PP_Goals", "b.PP_Assists",
+        "b.SH_Goals", "b.SH_Assists", (F.col("s.name") != F.col("b.name")).alias("name_differs"),
+        (F.col("b.sog") - F.col("s.all_I_F_shotsOnGoal")).alias("sog_gap"),
+        (F.col("b.hits") - F.col("s.all_I_F_hits")).alias("hits_gap"))
+    return with_fantasy_points(pairs, weights_table(spark, tables_dir)).select(
+        "playerId", "season", "file_name", "line_no", "name", "name_differs", "sog_gap", "hits_gap",
+        "Fantasy_Points")
+
+
+def linked_fields(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The scored name-team pairs with every field of both feeds, and the names of these fields."""
+    situ = name_key_situational(nan_metrics_to_null(read_situational(spark, tables_dir)))
+    box = name_key_box(read_boxscore_feed(spark, tables_dir))
+    situ_fields = [*KEY_COLUMNS, *METRICS]
+    pairs = name_team_pairs(
+        situ.withColumn("_situ", F.struct(*[c for c in situ_fields if c != "name"])),
+        box.withColumn("_box", F.struct(*[F.col(c).alias(f"box_{c}") for c in BOX_FIELDS[1:]])), ("_situ", "_box"))
+    scored = truncated_scored_pairs(pairs, weights_table(spark, tables_dir)).filter("_complete")
+    key = [F.col(c).alias(f"_{c}") for c in LINKED_ROW]
+    fields = [c for c in situ_fields if c != "name"] + [f"box_{c}" for c in BOX_FIELDS[1:]]
+    return scored.select(*key, "_situ.*", "_box.*"), fields
+
+
+LINKED_ROW = ["playerId", "season", "file_name", "line_no"]
+
+
+def encode_linked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the name-keyed link as an ordinal code, text included.
+
+    The fitted codes are kept as a table beside the result, so later rows can be
+    encoded alike; values it lacks give -1.
+    """
+    rows, fields = linked_fields(spark, tables_dir)
+    base = scratch_path(spark, "linked-rows")
+    rows.write.parquet(f"{base}/rows")
+    stored = spark.read.parquet(f"{base}/rows")
+    fit_codes(stored, fields).write.parquet(f"{base}/codes")
+    coded = encode(stored, spark.read.parquet(f"{base}/codes"), fields)
+    return coded.select(*[F.col(f"_{c}").alias(c) for c in LINKED_ROW], "codes")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from rinkcast.functions.columns import recode, strip_ws
 from rinkcast.functions.parsing import ranked_entry_parts
 from rinkcast.operators.ranking import rank_rows
+from rinkcast.plans.panel import unique_panel
+from rinkcast.plans.predictions import ensemble_average, manifest
 from rinkcast.presets import TEAM_ALIASES
 from rinkcast.sources.ranked_lists import list_entries, read_ranked_lines
 
@@ -77,3 +79,30 @@ def ranking_gap_top(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFr
     return ranked.filter(F.col("pos") <= k).select(
         "edition", F.col("pos").cast("int").alias("pos"), "name", "team", "own_rank",
         "outside_rank", "rank_gap")
+
+
+def draft_sheet(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each run's forecast for the draft table: position rank, last season's score, the outside list's rank.
+
+    Player, team and position come from the forecast's label
+    ``name_team_season_position``, split at its last three underscores.
+    """
+    parts = F.split("name", "_")
+    n = F.size(parts)
+    labelled = F.when(n >= 4, F.struct(
+        F.array_join(F.slice(parts, 1, F.greatest(n - 3, F.lit(0))), "_").alias("player"),
+        recode(F.get(parts, n - 3), TEAM_ALIASES).alias("team"), F.get(parts, n - 1).alias("position")))
+    targets = manifest(spark, tables_dir).select("run_id", "target_season").distinct()
+    forecast = (ensemble_average(spark, tables_dir).withColumn("_label", labelled)
+                .select("run_id", "playerId", "_label.*", "prediction", "rank").join(targets, "run_id", "left"))
+    placed = rank_rows(forecast, ["run_id", "position"], [("rank", False)], "position_rank")
+    last = unique_panel(spark, tables_dir).select(
+        "playerId", (F.col("season") + 1).alias("target_season"), F.col("Fantasy_Points").alias("last_score"))
+    outside = (outside_side(read_ranked_lists(spark, tables_dir))
+               .groupBy(F.col("edition").alias("target_season"), F.col("name").alias("player"), "team")
+               .agg(F.min("outside_rank").alias("outside_rank")))
+    return (placed.join(last, ["playerId", "target_season"], "left")
+            .join(outside, ["target_season", "player", "team"], "left")
+            .select("run_id", "playerId", "player", "team", "position", "prediction", "rank",
+                    F.col("position_rank").cast("int").alias("position_rank"), "last_score", "outside_rank",
+                    (F.col("outside_rank") - F.col("rank")).alias("rank_gap")))

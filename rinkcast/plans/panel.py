@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rinkcast.functions.columns import recode
 from rinkcast.functions.labels import display_label as label_of
 from rinkcast.operators.deliveries import situational_rejections
+from rinkcast.operators.encoding import encode, fit_codes
 from rinkcast.operators.link import box_link_side, fingerprint_pairs
 from rinkcast.operators.pivot import pivot_latest
 from rinkcast.operators.ranking import rank_rows
@@ -120,7 +121,8 @@ def season_score_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
                 .withColumn("rank", F.lit(None).cast("long")))
     counts = scored.groupBy("season").agg(F.count(F.lit(1)).alias("n_ranked"))
     rows = ranked.unionByName(unscored)
-    return (rows.join(counts, "season", "left")
+    # One row per season, so broadcasting the counts is bounded.
+    return (rows.join(F.broadcast(counts), "season", "left")
             .select("playerId", "season", "Fantasy_Points", "rank",
                     F.coalesce("n_ranked", F.lit(0)).cast("long").alias("n_ranked")))
 
@@ -175,35 +177,13 @@ def fill_and_order_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fill_and_order(build_panel(spark, tables_dir))
 
 
-def ordinal_codes(df: DataFrame, columns: list[str]) -> DataFrame:
-    """0-based dense rank of every distinct non-NULL value per column.
-
-    Distinct values are ranked with the range-bucketed ranking, so a column with
-    very many distinct values is never ranked in one task.
-    """
-    stacked = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("col"), F.col(c).cast("double").alias("value"))
-        for i, c in enumerate(columns)])).alias("_e")).select("_e.col", "_e.value")
-    distinct = stacked.filter(F.col("value").isNotNull()).distinct()
-    ranked = rank_rows(distinct, ["col"], [("value", False)], "_r")
-    return ranked.select("col", "value", (F.col("_r") - 1).alias("code"))
-
-
 def ordinal_encode_frame(df: DataFrame, masked: tuple[str, ...] = ("Name",)) -> DataFrame:
     """Replace every column by its dense code (NULL -> -1); masked columns become 0."""
     columns = [c for c in df.columns if c not in masked]
-    codes = reliable_checkpoint(ordinal_codes(df, columns))
-    out = df
-    for i, c in enumerate(columns):
-        lookup = codes.filter(F.col("col") == i).select(
-            F.col("value").alias(f"_v{i}"), F.col("code").alias(f"_c{i}"))
-        out = (out.join(lookup, F.col(c).cast("double") == F.col(f"_v{i}"), "left")
-               .withColumn(c, F.coalesce(F.col(f"_c{i}"), F.lit(-1)).cast("long"))
-               .drop(f"_v{i}", f"_c{i}"))
-    for c in masked:
-        if c in df.columns:
-            out = out.withColumn(c, F.lit(0).cast("long"))
-    return out.select(*df.columns)
+    stored = reliable_checkpoint(df)
+    coded = encode(stored, fit_codes(stored, columns), columns)
+    return coded.select(*[F.lit(0).cast("long").alias(c) if c in masked else F.col("codes")[c].alias(c)
+                          for c in df.columns])
 
 
 def ordinal_encode(spark: SparkSession, tables_dir: str) -> DataFrame:

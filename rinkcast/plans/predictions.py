@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rinkcast.functions.statistics import correlation
 from rinkcast.operators.ensemble import (MEMBER_KEY, average_all, average_present,
                                          complete_members, member_predictions_of, sum_per_player)
 from rinkcast.operators.ranking import rank_rows
@@ -15,7 +16,7 @@ from rinkcast.operators.windows import unique_rows
 from rinkcast.plans.panel import build_panel, identity_table
 from rinkcast.presets import MEMBER_PREDICTIONS_SCHEMA
 from rinkcast.session import scratch_path
-from rinkcast.sources.tables import read_table
+from rinkcast.sources.tables import is_stored, read_table
 
 BY_PREDICTION = [("prediction", True), ("playerId", False)]
 
@@ -76,9 +77,16 @@ def rank_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_k_predictions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
-    """The first ``k`` players of each run's averaged ranking."""
-    avg = ensemble_average(spark, tables_dir)
-    return avg.filter(F.col("rank") <= k).select("run_id", "rank", "playerId", "name", "prediction")
+    """The first ``k`` players of each run's averaged ranking.
+
+    The limit on the row number reaches below the shuffle: every task passes on
+    at most ``k`` rows of a run, so no run is sorted whole.
+    """
+    members, rows = members_and_rows(spark, tables_dir)
+    best_first = Window.partitionBy("run_id").orderBy(F.col("prediction").desc_nulls_last(), "playerId")
+    top = (average_all(sum_per_player(rows), members).withColumn("rank", F.row_number().over(best_first))
+           .filter(F.col("rank") <= k))
+    return top.select("run_id", "rank", "playerId", "name", "prediction")
 
 
 def horizon_family_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,27 +124,34 @@ def read_member_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 STORE_SCHEMA = T.StructType(
     [f for f in MEMBER_PREDICTIONS_SCHEMA.fields if f.name not in ("run_id", "horizon", "family", "member")]
-    + [T.StructField("run_id", T.LongType()), T.StructField("horizon", T.IntegerType()),
-       T.StructField("family", T.StringType()), T.StructField("member", T.IntegerType())])
+    + [T.StructField("run_id", T.LongType()), T.StructField("revision", T.IntegerType()),
+       T.StructField("horizon", T.IntegerType()), T.StructField("family", T.StringType()),
+       T.StructField("member", T.IntegerType())])
+
+
+def _store_revisions(spark: SparkSession, store_dir: str) -> DataFrame:
+    return spark.read.schema(STORE_SCHEMA).parquet(store_dir)
 
 
 def write_prediction_store(spark: SparkSession, rows: DataFrame, store_dir: str) -> DataFrame:
     """Write predictions, one store per run partitioned by horizon, family and member.
 
-    Each run's folder is overwritten as a whole, so rewriting a run replaces
-    it. Returns the store read back with its declared schema.
+    All runs are written in one job, each under a new revision of its store.
+    Readers take a run's newest revision, so rewriting a run replaces it whole
+    and other runs stay. Returns the store read back.
     """
-    runs = [r["run_id"] for r in rows.select("run_id").distinct().collect()]
-    for run in runs:
-        (rows.filter(F.col("run_id") == run).drop("run_id")
-         .write.mode("overwrite").partitionBy("horizon", "family", "member")
-         .parquet(os.path.join(store_dir, f"run_id={run}")))
+    newest = (_store_revisions(spark, store_dir).agg(F.max("revision")).first()[0]
+              if is_stored(spark, store_dir) else None)
+    (rows.withColumn("revision", F.lit((newest or 0) + 1)).write.mode("append")
+     .partitionBy("run_id", "revision", "horizon", "family", "member").parquet(store_dir))
     return read_prediction_store(spark, store_dir)
 
 
 def read_prediction_store(spark: SparkSession, store_dir: str) -> DataFrame:
-    """A prediction store with partition columns typed by a declared schema."""
-    return (spark.read.schema(STORE_SCHEMA).option("basePath", store_dir).parquet(store_dir)
+    """The newest revision of every run, partition columns typed by a declared schema."""
+    stored = _store_revisions(spark, store_dir)
+    newest = stored.groupBy("run_id").agg(F.max("revision").alias("revision"))
+    return (stored.join(newest, ["run_id", "revision"], "left_semi")
             .select("run_id", "horizon", "family", "member", "playerId", "name", "prediction"))
 
 
@@ -195,15 +210,9 @@ def backtest_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     agg = bt.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_players"),
         F.avg(F.abs(F.col("prediction") - F.col("actual"))).alias("mae"),
-        F.corr(F.col("predicted_rank").cast("double"), F.col("actual_rank").cast("double")).alias("_c"),
-        F.min("predicted_rank").alias("_p0"), F.max("predicted_rank").alias("_p1"),
-        F.min("actual_rank").alias("_a0"), F.max("actual_rank").alias("_a1"),
+        correlation("predicted_rank", "actual_rank").alias("rank_corr"),
         F.avg(F.abs(F.col("rank_gap"))).alias("mean_abs_rank_gap"))
-    constant = (F.col("_p0") == F.col("_p1")) | (F.col("_a0") == F.col("_a1"))
-    return agg.select("run_id", "n_players", "mae",
-                      F.when(constant | F.isnan("_c"), F.lit(None).cast("double"))
-                      .otherwise(F.col("_c")).alias("rank_corr"),
-                      "mean_abs_rank_gap")
+    return agg.select("run_id", "n_players", "mae", "rank_corr", "mean_abs_rank_gap")
 
 
 def ensemble_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:

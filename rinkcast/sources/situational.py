@@ -25,11 +25,6 @@ def nan_metrics_to_null(df: DataFrame) -> DataFrame:
                            for c in df.columns])
 
 
-def valid_situation(column: str = "situation"):
-    """Situation is exactly one of the five documented values."""
-    return F.col(column).isin(SITUATIONS)
-
-
 def with_metrics_map(df: DataFrame) -> DataFrame:
     """Fold the metric columns into ``metrics map<string,double>`` (all keys present)."""
     return df.select(*KEY_COLUMNS, map_of_columns(METRICS, METRICS).alias("metrics"), *TAIL_COLUMNS)

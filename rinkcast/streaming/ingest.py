@@ -1,12 +1,13 @@
 """Structured Streaming ingest of both feeds, and the upsert of deliveries.
 
-Both streams write through ``foreachBatch``. Every micro-batch goes to its own
-``batch=<id>`` folder written in overwrite mode, so a batch replayed after a
-stop rewrites the same folder instead of appending twice; progress lives in
-the stream's checkpoint. Rows already written by an earlier batch are removed
-with an anti-join on the feed's row key, so a row is written once however the
-input is cut into batches or in which order it arrives. Rows that fail
-validation go to a quarantine folder of the same batch.
+Both streams keep the row keys they have seen as streaming state, so a row is
+written once however the input is cut into batches, in which order it arrives
+or how often it is delivered, and no batch reads what earlier ones wrote. The
+state grows with the number of distinct rows; sessions built by this library
+hold it in RocksDB, outside the JVM's heap. Every micro-batch goes to its own
+``batch=<id>`` folder in overwrite mode, so a batch replayed after a stop
+rewrites the same folder. Rows that fail validation go to a quarantine folder
+of the same batch.
 """
 
 from __future__ import annotations
@@ -15,14 +16,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from rinkcast.operators.deliveries import PLAYER_SEASON
+from rinkcast.operators.deliveries import DELIVERED_ROW, PLAYER_SEASON
 from rinkcast.presets import BOXSCORE_RAW_SCHEMA, SITUATIONAL_SCHEMA, SITUATIONS
-from rinkcast.session import scratch_path
-from rinkcast.sources.boxscore import classify_lines, parse_data_lines
+from rinkcast.session import reliable_checkpoint, scratch_path
+from rinkcast.sources.boxscore import parse_boxscore, rejected_lines
 from rinkcast.sources.situational import nan_metrics_to_null, with_metrics_map
-from rinkcast.sources.tables import table_path
+from rinkcast.sources.tables import is_stored, table_path
 
 
 def stream_source(tables_dir: str, name: str) -> str:
@@ -36,8 +38,10 @@ def stream_source(tables_dir: str, name: str) -> str:
         return path
     return os.path.join(tables_dir, f"[{name[0]}]{name[1:]}.parquet")
 
-SITUATION_KEY = ["playerId", "season", "situation", "loaded_at"]
+
 LINE_KEY = ["file_name", "line_no"]
+# Files that one micro-batch takes; a backlog is worked off in few batches.
+FILES_PER_BATCH = 1000
 
 
 def _read_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
@@ -47,33 +51,32 @@ def _read_written(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def _write_new(batch: DataFrame, out_dir: str, batch_id: int, key: list[str], schema) -> None:
-    """Write rows of ``batch`` whose key no earlier batch wrote, under batch=<id>."""
-    spark = batch.sparkSession
-    rows = batch.dropDuplicates(key)
-    earlier = _read_written(spark, out_dir, schema)
-    if earlier is not None:
-        earlier = earlier.filter(F.input_file_name().contains(f"batch={batch_id}/") == F.lit(False))
-        rows = rows.join(earlier.select(*key), key, "left_anti")
-    rows.write.mode("overwrite").parquet(os.path.join(out_dir, f"batch={batch_id}"))
+def _run_stream(rows: DataFrame, key: list[str], checkpoint: str, outputs: dict) -> None:
+    """Send every row whose ``key`` no earlier row had to each output, until the source is drained.
+
+    ``outputs`` maps a folder to the function that selects its rows.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for folder, select in outputs.items():
+                select(batch).write.mode("overwrite").parquet(os.path.join(folder, f"batch={batch_id}"))
+        finally:
+            batch.unpersist()
+
+    (rows.dropDuplicates(key).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def run_situational_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                           max_files_per_trigger: int = 1) -> None:
+                           max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Ingest situational rows until the source is drained (restartable)."""
     stream = (spark.readStream.schema(SITUATIONAL_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    clean_dir, quarantine_dir = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = nan_metrics_to_null(batch)
-        valid = F.coalesce(F.col("situation").isin(SITUATIONS), F.lit(False))
-        _write_new(rows.filter(valid), clean_dir, batch_id, SITUATION_KEY, SITUATIONAL_SCHEMA)
-        rows.filter(~valid).write.mode("overwrite").parquet(
-            os.path.join(quarantine_dir, f"batch={batch_id}"))
-
-    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    valid = F.coalesce(F.col("situation").isin(SITUATIONS), F.lit(False))
+    _run_stream(stream, DELIVERED_ROW, checkpoint, {
+        os.path.join(out_dir, "clean"): lambda batch: nan_metrics_to_null(batch.filter(valid)),
+        os.path.join(out_dir, "quarantine"): lambda batch: nan_metrics_to_null(batch.filter(~valid))})
 
 
 def read_situational_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -98,24 +101,12 @@ BOX_OUT_SCHEMA = ("file_name string, line_no int, season int, player_name string
 
 
 def run_boxscore_stream(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                        max_files_per_trigger: int = 1) -> None:
+                        max_files_per_trigger: int = FILES_PER_BATCH) -> None:
     """Parse box-score lines as they arrive; banner and header are known by line number."""
     stream = (spark.readStream.schema(BOXSCORE_RAW_SCHEMA)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-    data_dir, quarantine_dir = os.path.join(out_dir, "data"), os.path.join(out_dir, "quarantine")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_lines(batch).persist()
-        try:
-            _write_new(parse_data_lines(classified), data_dir, batch_id, LINE_KEY, BOX_OUT_SCHEMA)
-            (classified.filter(F.col("_kind").isin("field_count", "not_integer"))
-             .select("file_name", "line_no", "line", F.col("_kind").alias("reason"))
-             .write.mode("overwrite").parquet(os.path.join(quarantine_dir, f"batch={batch_id}")))
-        finally:
-            classified.unpersist()
-
-    (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
-     .trigger(availableNow=True).start().awaitTermination())
+    _run_stream(stream, LINE_KEY, checkpoint, {os.path.join(out_dir, "data"): parse_boxscore,
+                                               os.path.join(out_dir, "quarantine"): rejected_lines})
 
 
 def read_boxscore_ingest(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -133,85 +124,77 @@ def stream_boxscore_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- delivery upsert
 
-APPLIED_SCHEMA = "loaded_at timestamp, snapshot int"
+LOG_SCHEMA = "season int, loaded_at timestamp, revision int"
 
 
 class SeasonTable:
     """A table keyed by (playerId, season, situation) that deliveries replace by player-season.
 
-    Deliveries are committed in groups: a commit merges every pending delivery
-    at once (per player-season the latest delivery wins, which is what applying
-    them one by one in load order yields), writes one new snapshot partitioned
-    by season, then records all of them in the applied-deliveries log. A stop
-    before the log is written leaves the group unapplied, so a restart resumes
-    at the first unapplied delivery, and a delivery already in the log is
-    skipped, so applying it again changes nothing.
+    A commit merges every delivery not applied yet (per player-season the latest
+    delivery wins, which is what applying them one by one in load order yields).
+    It writes a new revision of the seasons that these deliveries name and leaves
+    all other seasons where they are. The log gets the commit's (season, delivery)
+    pairs last, in one write: it tells which deliveries are applied and which
+    revision of a season is current. A stop before that leaves the table as it
+    was, and a restart commits the same deliveries again.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self.log_path = os.path.join(path, "_applied")
+        self.log_path = os.path.join(path, "_log")
 
-    def applied(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(APPLIED_SCHEMA).parquet(self.log_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], APPLIED_SCHEMA)
+    def log(self) -> DataFrame:
+        if not is_stored(self.spark, self.log_path):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self.log_path)
 
-    def _snapshot(self) -> int | None:
-        return self.applied().agg(F.max("snapshot")).collect()[0][0]
+    def _revision(self) -> int:
+        return self.log().agg(F.max("revision")).first()[0] or 0
 
     def current(self) -> DataFrame:
-        snap = self._snapshot()
-        if snap is None:
+        # One row per season: bounded for the driver and for the broadcast, which prunes the folders read.
+        newest = self.log().groupBy("season").agg(F.max("revision").alias("revision"))
+        folders = [os.path.join(self.path, f"revision={r['revision']}")
+                   for r in newest.select("revision").distinct().collect()]
+        if not folders:
             return self.spark.createDataFrame([], SITUATIONAL_SCHEMA)
-        return self.spark.read.schema(SITUATIONAL_SCHEMA).parquet(
-            os.path.join(self.path, f"snapshot={snap}"))
-
-    def commit(self, deliveries: DataFrame, loaded_ats: list) -> bool:
-        """Merge the given deliveries (rows of those ``loaded_at`` values) in one commit."""
-        done = {r["loaded_at"] for r in self.applied().collect()}
-        pending = sorted(t for t in set(loaded_ats) if t not in done)
-        if not pending:
+        schema = T.StructType([*SITUATIONAL_SCHEMA.fields, T.StructField("revision", T.IntegerType())])
+        stored = self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return (stored.join(F.broadcast(newest), ["season", "revision"], "left_semi")
+                .select(*SITUATIONAL_SCHEMA.names))
+
+    def commit(self, deliveries: DataFrame) -> bool:
+        """Merge the deliveries (distinct ``loaded_at``) not applied yet; False if there are none.
+
+        Rows without a player, season or load time belong to no delivery and are left out.
+        """
+        revision = self._revision() + 1
+        applied = self.log().select("loaded_at").distinct()
+        pending = deliveries.dropna(subset=[*PLAYER_SEASON, "loaded_at"]).join(applied, "loaded_at", "left_anti")
+        entries = reliable_checkpoint(pending.select("season", "loaded_at").distinct()
+                                      .withColumn("revision", F.lit(revision)))
+        if entries.isEmpty():
             return False
-        delivered = deliveries.filter(F.col("loaded_at").isin(pending))
-        rows = nan_metrics_to_null(delivered.filter(F.col("situation").isin(SITUATIONS))).dropDuplicates(SITUATION_KEY)
-        state = self.current()
+        state = self.current().join(F.broadcast(entries.select("season").distinct()), "season", "left_semi")
+        rows = nan_metrics_to_null(pending.filter(F.col("situation").isin(SITUATIONS))).dropDuplicates(DELIVERED_ROW)
         held = state.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_held"))
         # A delivery replaces every player-season it names, even one of which no row is valid.
-        latest_new = delivered.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_new"))
+        latest_new = pending.groupBy(*PLAYER_SEASON).agg(F.max("loaded_at").alias("_new"))
         winners = (latest_new.join(held, PLAYER_SEASON, "left")
                    .filter(F.col("_held").isNull() | (F.col("_held") <= F.col("_new"))))
         incoming = rows.join(winners, PLAYER_SEASON, "inner").filter(
             F.col("loaded_at") == F.col("_new")).drop("_new", "_held")
         kept = state.join(winners.select(*PLAYER_SEASON), PLAYER_SEASON, "left_anti")
-        snapshot = (self._snapshot() or 0) + 1
         (kept.unionByName(incoming).write.mode("overwrite").partitionBy("season")
-         .parquet(os.path.join(self.path, f"snapshot={snapshot}")))
-        (self.spark.createDataFrame([(t, snapshot) for t in pending], APPLIED_SCHEMA)
-         .write.mode("append").parquet(self.log_path))
+         .parquet(os.path.join(self.path, f"revision={revision}")))
+        entries.write.mode("append").parquet(self.log_path)
         return True
 
 
-def upsert_deliveries(spark: SparkSession, feed: DataFrame, table: SeasonTable,
-                      deliveries_per_commit: int | None = None) -> DataFrame:
-    """Apply every delivery (distinct loaded_at) of ``feed`` in load order.
-
-    ``deliveries_per_commit`` bounds how many deliveries one commit merges;
-    by default all pending deliveries are merged in a single commit.
-    """
-    done = {r["loaded_at"] for r in table.applied().collect()}
-    batches = [r["loaded_at"] for r in feed.select("loaded_at").distinct().orderBy("loaded_at").collect()
-               if r["loaded_at"] not in done]
-    step = deliveries_per_commit or max(1, len(batches))
-    for i in range(0, len(batches), step):
-        table.commit(feed, batches[i:i + step])
-    return table.current()
-
-
 def upsert_season_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the situational deliveries in load order; later deliveries replace player-seasons."""
     feed = spark.read.schema(SITUATIONAL_SCHEMA).parquet(table_path(tables_dir, "skater_situations"))
     table = SeasonTable(spark, scratch_path(spark, "season-table"))
-    return with_metrics_map(upsert_deliveries(spark, feed, table))
+    table.commit(feed)
+    return with_metrics_map(table.current())

@@ -6,11 +6,11 @@ import datetime
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from rinkcast.plans.predictions import read_ranking_csv, write_ranking_csv
 from rinkcast.presets import BOXSCORE_RAW_SCHEMA, METRICS, SITUATIONAL_SCHEMA
-from rinkcast.streaming.ingest import (SeasonTable, read_boxscore_ingest, run_boxscore_stream,
-                                       upsert_deliveries)
+from rinkcast.streaming.ingest import (SeasonTable, read_boxscore_ingest, run_boxscore_stream)
 
 
 def _write_box_files(spark, folder, n_files=3):
@@ -33,7 +33,8 @@ def test_box_stream_restarts_without_duplicates(spark):
     rows = read_boxscore_ingest(spark, out).collect()
     assert sorted(r["player_name"] for r in rows) == ["Made Up0", "Made Up1", "Made Up2"]
     quarantine = spark.read.parquet(os.path.join(out, "quarantine", "batch=*")).collect()
-    assert {r["reason"] for r in quarantine} == {"field_count"}
+    assert sorted((r["file_name"], r["reason"]) for r in quarantine) == [
+        (f"boxscore2019-{f:02d}.csv", "field_count") for f in range(3)]
 
 
 def _situ(pid, season, loaded, goals, situation="all"):
@@ -50,13 +51,16 @@ def test_upsert_applies_deliveries_in_order_and_is_idempotent(spark):
         _situ(2, 2019, t2, 1.0, "4on4"),
     ], SITUATIONAL_SCHEMA)
     one_by_one = SeasonTable(spark, tempfile.mkdtemp(prefix="upsert-"))
-    a = upsert_deliveries(spark, feed, one_by_one, deliveries_per_commit=1)
+    for t in (t0, t1, t2):
+        assert one_by_one.commit(feed.filter(F.col("loaded_at") == t))
+    a = one_by_one.current()
     grouped = SeasonTable(spark, tempfile.mkdtemp(prefix="upsert-"))
-    b = upsert_deliveries(spark, feed, grouped)
+    assert grouped.commit(feed)
+    b = grouped.current()
     rows = sorted((r["playerId"], r["situation"], r["I_F_goals"]) for r in a.collect())
     assert rows == [(1, "all", 2.0), (2, "all", 6.0)]
     assert sorted((r["playerId"], r["situation"], r["I_F_goals"]) for r in b.collect()) == rows
-    assert not one_by_one.commit(feed, [t0])                      # applying again changes nothing
+    assert not one_by_one.commit(feed.filter(F.col("loaded_at") == t0))                      # applying again changes nothing
     assert sorted((r["playerId"], r["I_F_goals"]) for r in one_by_one.current().collect()) == [(1, 2.0), (2, 6.0)]
 
 

@@ -67,9 +67,9 @@ def test_bucketed_ranking_equals_plain_window(spark):
             for i in range(600)]
     df = spark.createDataFrame(rows, "g int, v double, id long")
     cases = [(m, fn, rpb) for m, fn in (("row_number", F.row_number()), ("rank", F.rank()))
-             for rpb in (5, 1_000_000)]          # range-bucketed path and plain-window path
+             for rpb in (5, 1_000_000)]          # many ranges and one
     for method, fn, rpb in cases:
-        ours = rank_rows(df, ["g"], [("v", True), ("id", False)], "r", method, rows_per_bucket=rpb, max_buckets=8)
+        ours = rank_rows(df, ["g"], [("v", True), ("id", False)], "r", method, rows_per_range=rpb)
         w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("id").asc_nulls_last())
         plain = df.withColumn("r", fn.over(w).cast("long"))
         assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
