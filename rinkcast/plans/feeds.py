@@ -418,7 +418,10 @@ def recover_unlinked_seasons(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linked_fields(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
-    """The scored name-team pairs with every field of both feeds, and the names of these fields."""
+    """The scored name-team pairs with every field of both feeds, and the names of these fields.
+
+    ``_panel`` holds each pair's row of the name-keyed season panel.
+    """
     situ = name_key_situational(nan_metrics_to_null(read_situational(spark, tables_dir)))
     box = name_key_box(read_boxscore_feed(spark, tables_dir))
     situ_fields = [*KEY_COLUMNS, *METRICS]
@@ -428,14 +431,15 @@ def linked_fields(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list
     scored = truncated_scored_pairs(pairs, weights_table(spark, tables_dir)).filter("_complete")
     key = [F.col(c).alias(f"_{c}") for c in LINKED_ROW]
     fields = [c for c in situ_fields if c != "name"] + [f"box_{c}" for c in BOX_FIELDS[1:]]
-    return scored.select(*key, "_situ.*", "_box.*"), fields
+    panel = F.struct(*[F.col("key").alias(c) if c == "Name" else F.col(c) for c in NAME_PANEL_COLUMNS])
+    return scored.select(*key, panel.alias("_panel"), "_situ.*", "_box.*"), fields
 
 
 LINKED_ROW = ["playerId", "season", "file_name", "line_no"]
 
 
-def encode_linked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every field of the name-keyed link as an ordinal code, text included.
+def coded_linked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys, ``_panel`` and ``codes`` of every pair of the name-keyed link.
 
     The fitted codes are kept as a table beside the result, so later rows can be
     encoded alike; values it lacks give -1.
@@ -445,5 +449,9 @@ def encode_linked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows.write.parquet(f"{base}/rows")
     stored = spark.read.parquet(f"{base}/rows")
     fit_codes(stored, fields).write.parquet(f"{base}/codes")
-    coded = encode(stored, spark.read.parquet(f"{base}/codes"), fields)
-    return coded.select(*[F.col(f"_{c}").alias(c) for c in LINKED_ROW], "codes")
+    return encode(stored, spark.read.parquet(f"{base}/codes"), fields)
+
+
+def encode_linked_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field of the name-keyed link as an ordinal code, text included; the fitted codes are kept."""
+    return coded_linked_rows(spark, tables_dir).select(*[F.col(f"_{c}").alias(c) for c in LINKED_ROW], "codes")

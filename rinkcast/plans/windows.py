@@ -20,32 +20,34 @@ def unique_panel_of(panel: DataFrame) -> DataFrame:
     return unique_rows(panel, ["playerId", "season"])
 
 
-def history_windows(panel: DataFrame, horizon: int) -> DataFrame:
-    """Windows of ``horizon`` consecutive seasons; slot columns without past scores."""
-    w = consecutive_windows(panel, "playerId", "season", horizon, SLOT_COLUMNS)
+def history_windows(panel: DataFrame, horizon: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Windows of ``horizon`` consecutive seasons; slot columns without past scores, then ``extra`` ones."""
+    w = consecutive_windows(panel, "playerId", "season", horizon, [*SLOT_COLUMNS, *extra])
     return (w.withColumnsRenamed({"first_period": "first_season", "last_period": "last_season"})
             .withColumn("horizon", F.lit(horizon)))
 
 
-def labelled_windows(panel: DataFrame, horizon: int) -> DataFrame:
+def labelled_windows(panel: DataFrame, horizon: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """Windows of ``horizon`` seasons followed by the labelled target season.
 
     One pass over windows of horizon + 1 seasons: features from the first
-    ``horizon`` slots, label (NULL as 0) from the last.
+    ``horizon`` slots, label (NULL as 0) from the last. ``extra`` names panel
+    columns that the slots hold besides the usual ones.
     """
-    carry = SLOT_COLUMNS + ["Fantasy_Points"]
+    slots = [*SLOT_COLUMNS, *extra]
+    carry = list(dict.fromkeys([*slots, "Fantasy_Points"]))
     w = consecutive_windows(panel, "playerId", "season", horizon + 1, carry)
     label_col = "Fantasy_Points" + slot_suffix(horizon)
-    slot_cols = [c + slot_suffix(s) for s in range(horizon) for c in SLOT_COLUMNS]
+    slot_cols = [c + slot_suffix(s) for s in range(horizon) for c in slots]
     return w.select("playerId", F.lit(horizon).alias("horizon"),
                     F.col("last_period").alias("target_season"),
                     F.coalesce(F.col(label_col), F.lit(0.0)).alias("label"), *slot_cols)
 
 
-def current_windows(panel: DataFrame, horizon: int, latest: int) -> DataFrame:
+def current_windows(panel: DataFrame, horizon: int, latest: int, extra: tuple[str, ...] = ()) -> DataFrame:
     """Windows of the data set's last ``horizon`` seasons, ending in ``latest``."""
     recent = panel.filter(F.col("season") > F.lit(latest - horizon))
-    w = history_windows(recent, horizon).filter(F.col("last_season") == latest)
+    w = history_windows(recent, horizon, extra).filter(F.col("last_season") == latest)
     last = slot_suffix(horizon - 1)
     return w.withColumn("_games_L", F.col("games_played" + last)).withColumn("_team_L", F.col("team" + last))
 
