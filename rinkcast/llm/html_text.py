@@ -4,12 +4,15 @@ A page is read once as parser events and cut into lines, one for each block of
 text. Each line has a ratio of characters to tags; ratios are smoothed with a
 Gaussian and split by a threshold into content and the rest. The content lines
 show which element of the page holds the article, and all text in it is kept,
-short lines as well, except what its markup names as something else.
+short lines as well, except what its markup names as something else. Such a name
+may also stand on a wrapper of the whole page ("has-sidebar"), so it is followed
+only where the article is not inside.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -19,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Elements whose text is never part of an article.
-ASIDE_TAGS = frozenset("head script style noscript template nav header footer aside form button select textarea "
+ASIDE_TAGS = frozenset("head script style noscript template nav header footer aside button select textarea "
                        "iframe object svg canvas audio video menu dialog".split())
 # Elements that do not interrupt a line of text.
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
@@ -30,31 +33,74 @@ ASIDE_NAMES = re.compile(
     r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
     r"nav\w*|menu|breadcrumbs?|sidebar|aside|footer|masthead|comments?|disqus|replies|related|share|social|widget|"
     r"complementary|contentinfo|search)($|[\s_-])", re.IGNORECASE)
+# Names of asides with sentences of their own, which may outweigh a short article.
+PROSE_ASIDES = re.compile(
+    r"(^|\s)(ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|comments?|disqus|replies|related)"
+    r"($|[\s_-])", re.IGNORECASE)
 SMOOTHING_LINES = 2
 
+Line = tuple[str, int, tuple[int, ...]]  # text, tags, numbers of the open elements
+
 
 class _Lines(HTMLParser):
-    """Collects lines: text, tags, and the open elements around the line."""
+    """Collects lines: text, tags, and the open elements around the line.
+
+    Text inside elements that may be asides is kept apart until the whole page is known.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element number, whether it is left out
+        # tag, element number, whether it is left out, the possible asides around its text
+        self.open: list[tuple[str, int, bool, tuple[int, ...]]] = [("", 0, False, ())]
         self.elements = 0
-        self.parts: list[str] = []
+        self.parts: list[tuple[str, tuple[int, ...]]] = []
         self.tags = 0
-        self.lines: list[tuple[str, int, tuple[int, ...]]] = []
+        self.found: list[tuple[list[tuple[str, tuple[int, ...]]], int, tuple[int, ...]]] = []
+        # possible asides: whether their name is one of PROSE_ASIDES, and the elements around them
+        self.asides: dict[int, tuple[bool, set[int]]] = {}
+        self.titled: set[int] = set()  # possible asides around an h1
+        self.articles: set[int] = set()  # main elements, and articles with an h1
+        self.wrappers: set[int] = set()  # possible asides around them
 
     def end_line(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            self.lines.append((text, self.tags, tuple(e[1] for e in self.open)))
-        self.parts.clear()
+        if any(data.strip() for data, _ in self.parts):
+            self.found.append((self.parts, self.tags, tuple(e[1] for e in self.open)))
+        self.parts = []
         self.tags = 0
 
+    def lines(self, dropped: set[int]) -> list[Line]:
+        """The lines with text outside the ``dropped`` elements."""
+        joined = ((" ".join("".join(d for d, around in parts if dropped.isdisjoint(around)).split()), tags, path)
+                  for parts, tags, path in self.found)
+        return [line for line in joined if line[0]]
+
+    def real_asides(self) -> set[int]:
+        """The possible asides without those that wrap the article or hold most of the page's content."""
+        if not self.asides:
+            return set()
+        sizes = content_sizes(self.lines(set()))
+        content = [(len(data), around) for (parts, _, _), size in zip(self.found, sizes) if size for data, around in parts]
+        marked = any(size and not self.articles.isdisjoint(path) for (_, _, path), size in zip(self.found, sizes))
+        dropped: set[int] = set()
+        for prose in (True, False):  # a long thread of comments must not make the rest look small
+            left = [(size, around) for size, around in content if dropped.isdisjoint(around)]
+            total = sum(size for size, _ in left)
+            inside = Counter()
+            for size, around in left:
+                for element in around:
+                    inside[element] += size
+            for element, (is_prose, outer) in self.asides.items():
+                wraps = element in self.wrappers or (
+                    2 * inside[element] > total and not (marked and self.articles.isdisjoint(outer))
+                    and (not prose or element in self.titled or inside[element] == total))
+                if is_prose == prose and not wraps:
+                    dropped.add(element)
+        return dropped
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE_TAGS:
             if tag == "br":
-                self.parts.append(" ")
+                self.parts.append((" ", self.open[-1][3]))
             else:
                 self.end_line()
         self.tags += 1
@@ -64,11 +110,24 @@ class _Lines(HTMLParser):
             inner = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] not in INLINE_TAGS), 0)
             if self.open[inner][0] == "p":
                 del self.open[inner:]
-        left_out = self.open[-1][2] or tag in ASIDE_TAGS or any(
-            value and name in ("class", "id", "role") and tag not in ("html", "body", "main", "article")
-            and ASIDE_NAMES.search(value) for name, value in attrs)
+        _, _, left_out, around = self.open[-1]
+        left_out = left_out or tag in ASIDE_TAGS
         self.elements += 1
-        self.open.append((tag, self.elements, bool(left_out)))
+        if not left_out:
+            names = [value for name, value in attrs if value and name in ("class", "id", "role")]
+            if tag == "main" or ("role", "main") in attrs:
+                self.articles.add(self.elements)
+                self.wrappers.update(around)
+            elif tag == "form" or tag not in ("html", "body", "article") and any(map(ASIDE_NAMES.search, names)):
+                self.asides[self.elements] = any(map(PROSE_ASIDES.search, names)), {e[1] for e in self.open}
+                around = *around, self.elements
+        if tag == "h1":
+            self.titled.update(around)
+            article = next((e for e in self.open if e[0] == "article" and not e[2]), None)
+            if article:
+                self.articles.add(article[1])
+                self.wrappers.update(article[3])
+        self.open.append((tag, self.elements, left_out, around))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -83,7 +142,7 @@ class _Lines(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         if not self.open[-1][2]:
-            self.parts.append(data)
+            self.parts.append((data, self.open[-1][3]))
 
 
 def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING_LINES) -> np.ndarray:
@@ -94,19 +153,25 @@ def smoothed(ratios: np.ndarray, sigma: float = SMOOTHING_LINES) -> np.ndarray:
     return full / np.convolve(np.ones(len(ratios)), kernel)[reach:reach + len(ratios)]
 
 
+def content_sizes(lines: list[Line]) -> np.ndarray:
+    """Characters of each content line; 0 for the other lines."""
+    sizes = np.array([len(text) for text, _, _ in lines], dtype=float)
+    ratios = smoothed(sizes / np.array([max(1, tags) for _, tags, _ in lines]))
+    return np.where(ratios >= min(ratios.std(), ratios.max()), sizes, 0)
+
+
 def main_text(html: str) -> str:
     """The article's text, its blocks joined by one space; empty if the page has none."""
     parser = _Lines()
     parser.feed(html)
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    if not parser.found:
+        return ""
+    lines = parser.lines(parser.real_asides())
     if not lines:
         return ""
-    sizes = np.array([len(text) for text, _, _ in lines], dtype=float)
-    ratios = smoothed(sizes / np.array([max(1, tags) for _, tags, _ in lines]))
-    content = ratios >= min(ratios.std(), ratios.max())
-    weight = np.where(content, sizes, 0)
+    weight = content_sizes(lines)
     region, depth = 0, 0
     while True:  # go down while one element holds nearly all of the content
         inside: dict[int, float] = {}

@@ -185,6 +185,25 @@ def test_article_without_its_surroundings():
     assert html_text.main_text("plain text") == "plain text"
 
 
+@pytest.mark.parametrize("wrapper", [
+    'div class="content-sidebar-wrap"', 'div class="layout has-sidebar"', 'div class="container no-sidebar"',
+    'div class="content with-comments"', 'form id="page"'])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_wrappers_named_like_asides_keep_the_article(wrapper, inner):
+    text = "A paragraph of the article with enough words in it to count as content."
+    aside = '<div class="sidebar"><article><p>Another story in a few words</p></article></div>'
+    thread = "<p>A reader's comment that is long enough to look like text.</p>" * 9
+    page = (f"<body><{wrapper}><{inner}><h1>Title</h1><p>{text}</p><p>{text}</p></{inner}>{aside}"
+            f"</{wrapper.split()[0]}><div id='comments'>{thread}</div></body>")
+    assert html_text.main_text(page) == f"Title {text} {text}"
+
+
+def test_a_long_sidebar_does_not_join_a_short_article():
+    links = "<p>Prose of the sidebar that is much longer than the article.</p>" * 9
+    page = f"<div class='page no-sidebar'><article><h1>Title</h1><p>A short text.</p></article><div id='sidebar'>{links}</div></div>"
+    assert html_text.main_text(page) == "Title A short text."
+
+
 def test_patterns_equal_plain_regular_expressions():
     # Made-up addresses and numbers, some broken on purpose.
     parts = ["a.b@c.example.com", "x@y", "@z.de", "1.2.3.4", "999.1.1.1", "1.2.3.4.5.6.7.8", "4111 1111 1111 1111",
