@@ -15,6 +15,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,8 @@ class _Lines(HTMLParser):
         self.titled: set[int] = set()  # possible asides around an h1
         self.articles: set[int] = set()  # main elements, and articles with an h1
         self.wrappers: set[int] = set()  # possible asides around them
+        self.bodies: set[int] = set()  # all main and article elements
+        self.headings: set[int] = set()  # all h1 elements
 
     def end_line(self) -> None:
         if any(data.strip() for data, _ in self.parts):
@@ -121,7 +124,10 @@ class _Lines(HTMLParser):
             elif tag == "form" or tag not in ("html", "body", "article") and any(map(ASIDE_NAMES.search, names)):
                 self.asides[self.elements] = any(map(PROSE_ASIDES.search, names)), {e[1] for e in self.open}
                 around = *around, self.elements
+        if tag in ("main", "article") or ("role", "main") in attrs:
+            self.bodies.add(self.elements)
         if tag == "h1":
+            self.headings.add(self.elements)
             self.titled.update(around)
             article = next((e for e in self.open if e[0] == "article" and not e[2]), None)
             if article:
@@ -160,6 +166,33 @@ def content_sizes(lines: list[Line]) -> np.ndarray:
     return np.where(ratios >= min(ratios.std(), ratios.max()), sizes, 0)
 
 
+def article_element(lines: list[Line], bodies: set[int], headings: set[int]) -> int:
+    """Number of the element that holds the whole article, however its text is spread over inner elements.
+
+    That is the outermost main or article element with most of the content, or
+    else the smallest element around all content lines; in both cases widened
+    to the page's title if that stands before it.
+    """
+    weight = content_sizes(lines)
+    inside = Counter()
+    for (_, _, path), size in zip(lines, weight):
+        inside[next((e for e in path if e in bodies), None)] += size
+    body = max(inside.keys() - {None}, key=inside.get, default=None)
+    if body is not None and 2 * inside[body] > weight.sum():
+        core = [i for i, (_, _, path) in enumerate(lines) if body in path]
+        path = lines[core[0]][2]
+        around = path[:path.index(body) + 1]
+    else:
+        core = np.flatnonzero(weight)
+        around = commonprefix([lines[i][2] for i in core])
+        while len(around) > 1 and sum(around[-1] in path for _, _, path in lines) < 2:
+            around = around[:-1]
+    if all(headings.isdisjoint(lines[i][2]) for i in core):
+        titles = [path for _, _, path in lines[:core[0]] if not headings.isdisjoint(path)]
+        around = commonprefix([around, *titles[-1:]])
+    return around[-1]
+
+
 def main_text(html: str) -> str:
     """The article's text, its blocks joined by one space; empty if the page has none."""
     parser = _Lines()
@@ -171,17 +204,7 @@ def main_text(html: str) -> str:
     lines = parser.lines(parser.real_asides())
     if not lines:
         return ""
-    weight = content_sizes(lines)
-    region, depth = 0, 0
-    while True:  # go down while one element holds nearly all of the content
-        inside: dict[int, float] = {}
-        for (_, _, path), w in zip(lines, weight):
-            if w and len(path) > depth + 1 and path[depth] == region:
-                inside[path[depth + 1]] = inside.get(path[depth + 1], 0) + w
-        best = max(inside, key=inside.get, default=None)
-        if best is None or inside[best] < 0.9 * weight.sum() or sum(best in path for _, _, path in lines) < 2:
-            break
-        region, depth = best, depth + 1
+    region = article_element(lines, parser.bodies, parser.headings)
     return " ".join(text for text, _, path in lines if region in path)
 
 

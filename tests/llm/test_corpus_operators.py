@@ -198,6 +198,18 @@ def test_wrappers_named_like_asides_keep_the_article(wrapper, inner):
     assert html_text.main_text(page) == f"Title {text} {text}"
 
 
+@pytest.mark.parametrize("paragraphs", [1, 5, 8, 100])
+@pytest.mark.parametrize("page", [
+    "<article><h1>Title</h1><p>{lead}</p><div>{text}</div></article>",
+    "<main><h1>Title</h1><p>{lead}</p><article>{text}</article></main>",
+    "<div><h1>Title</h1><p>{lead}</p><article>{text}</article></div>",
+    "<div><h1>Title</h1><p>{lead}</p><div>{text}</div></div>"])
+def test_title_and_lead_stay_however_long_the_article_is(page, paragraphs):
+    lead, text = "The lead says in one sentence what the article is about.", "word " * 79 + "word."
+    html = "<body><nav>Menu</nav>" + page.format(lead=lead, text=f"<p>{text}</p>" * paragraphs) + "</body>"
+    assert html_text.main_text(html) == " ".join(["Title", lead, *[text] * paragraphs])
+
+
 def test_a_long_sidebar_does_not_join_a_short_article():
     links = "<p>Prose of the sidebar that is much longer than the article.</p>" * 9
     page = f"<div class='page no-sidebar'><article><h1>Title</h1><p>A short text.</p></article><div id='sidebar'>{links}</div></div>"
