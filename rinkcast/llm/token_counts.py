@@ -23,23 +23,28 @@ from rinkcast.llm.sentencepiece_codec import SPACE, default_model
 
 CONTINUATION = "##"
 CACHED_WORDS = 500_000
-WORDS = re.compile(r"\w+|[^\w\s]")
+# Words with the white space character before them, if there is one.
+WORDS = re.compile(r"\s?(?:\w+|[^\w\s])")
+UNKNOWN = 1 << 40  # added to a count for each unknown token, so that one sum gives both
 
 
 def word_piece_vocabulary(model_path: str) -> list[str]:
-    """A SentencePiece model's pieces as word pieces: space-led ones start a word, others go on with ``##``."""
+    """A SentencePiece model's pieces as word pieces: space-led ones start a word, others go on with ``##``.
+
+    The bare space becomes the empty piece, after which a word starts with any other.
+    """
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())
               if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    return [p[1:] if p[0] == SPACE else CONTINUATION + p for p in pieces if p.strip(SPACE)]
+    return [p[1:] if p[0] == SPACE else CONTINUATION + p for p in pieces if p == SPACE or p.strip(SPACE)]
 
 
 class PieceCounter:
-    """Counts a word's pieces; 0 for a word that the vocabulary cannot spell."""
+    """Counts a word's pieces. The empty piece, if in the vocabulary, starts words that no other piece starts."""
 
     def __init__(self, vocabulary: list[str]):
         self.next: list[dict[str, int]] = [{}, {}]  # node 0: start of a word, node 1: after a piece
-        ends = set()
+        self.ends = ends = set()
         for piece in vocabulary:
             inner = piece.startswith(CONTINUATION) and len(piece) > len(CONTINUATION)
             node = int(inner)
@@ -51,6 +56,8 @@ class PieceCounter:
             ends.add(node)
         self.fallback = [-1] * len(self.next)
         self.popped = [0] * len(self.next)
+        if 0 in ends:
+            self.fallback[0], self.popped[0] = 1, 1
         queue = deque([0, 1])
         while queue:
             node = queue.popleft()
@@ -67,10 +74,10 @@ class PieceCounter:
                     self.fallback[child], self.popped[child] = self.next[back][char], settled
         self.cache: dict[str, int] = {}
 
-    def count(self, word: str) -> int:
-        """Number of greedy longest-match pieces of ``word``."""
+    def count(self, word: str, start: int = 0) -> int:
+        """Number of greedy longest-match pieces of ``word``; 0 if the vocabulary cannot spell it."""
         arcs, fallback, popped = self.next, self.fallback, self.popped
-        node = total = 0
+        node, total = start, 0
         for char in word:
             while char not in arcs[node]:
                 total += popped[node]
@@ -85,10 +92,36 @@ class PieceCounter:
                 return 0
         return total
 
+    def count_with_unknown(self, word: str, start: int = 0) -> int:
+        """Like ``count``, with an unknown token for each character at which no piece starts."""
+        total = at = 0
+        node = start
+        while at < len(word):
+            first, end = node, at
+            for place in range(at, len(word)):
+                node = self.next[node].get(word[place])
+                if node is None:
+                    break
+                if node in self.ends:
+                    end = place + 1
+            node = 1
+            if end > at:
+                total += 1
+                at = end
+            elif first == 0:
+                total += 0 in self.ends
+            else:
+                total += 1 + UNKNOWN
+                at += 1
+        return total
+
     def cached(self, word: str) -> int:
+        """Tokens of a match of ``WORDS``; one without white space before it goes on from the word before."""
         if len(self.cache) >= CACHED_WORDS:
             self.cache.clear()
-        found = self.cache[word] = self.count(word)
+        spaced = word[0].isspace()
+        plain, start = word[spaced:], int(not spaced)
+        found = self.cache[word] = self.count(plain, start) or self.count_with_unknown(plain, start)
         return found
 
 
@@ -102,8 +135,10 @@ def token_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """One row per row of ``docs``: id, n_words, n_tokens, n_unknown (long).
 
     Words are runs of letters, digits and underscores; any other character that
-    is not white space is a word of its own. A word the vocabulary cannot spell
-    is one unknown token. Null and empty texts count 0. Other columns are not read.
+    is not white space is a word of its own. Words after white space start with a
+    space-led piece, or with the bare space and any other piece; words that touch
+    the one before go on with other pieces. Each character that no piece spells is
+    one unknown token. Null and empty texts count 0. Other columns are not read.
     """
     path = model_path or default_model()
 
@@ -112,11 +147,10 @@ def token_counts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         for batch in batches:
             rows = np.zeros((3, batch.num_rows), dtype=np.int64)
             for i, text in enumerate(batch.column("text")):
-                words = WORDS.findall(text.as_py() or "")
+                words = WORDS.findall(" " + (text.as_py() or ""))
                 known = pieces.cache
-                counts = [known[w] if w in known else pieces.cached(w) for w in words]
-                unknown = counts.count(0)
-                rows[:, i] = len(words), sum(counts) + unknown, unknown
+                unknown, tokens = divmod(sum([known[w] if w in known else pieces.cached(w) for w in words]), UNKNOWN)
+                rows[:, i] = len(words), tokens, unknown
             yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, rows)],
                                              names=["id", "n_words", "n_tokens", "n_unknown"])
 

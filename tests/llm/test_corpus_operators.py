@@ -114,6 +114,17 @@ def test_piece_counts_equal_longest_match():
         assert counter.count(word) == (0 if ids == ["[UNK]"] else len(ids)), word
 
 
+def test_only_characters_without_a_piece_are_unknown(spark):
+    model = sentencepiece.SentencePieceProcessor(model_file=sentencepiece_codec.default_model())
+    texts = ["2024 was 1999", "ñandú ça ßa", "日本語の文章を数える", "1,5", "日本\U0001F9FF語 12"]
+    got = by_id(token_counts.token_counts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    for i, text in enumerate(texts):
+        missing = [c for c in text if not c.isspace() and model.piece_to_id(c) == model.unk_id()]
+        assert got[i].n_unknown == len(missing), text
+        spelled = sum(not model.is_byte(t) for t in model.encode(text))
+        assert abs(got[i].n_tokens - len(missing) - spelled) <= 1, text
+
+
 def test_repeated_passages_equal_brute_force(docs):
     got, seen = by_id(substring_dedup.remove_repeated_passages(docs)), set()
     for i, text in enumerate(TEXTS):
