@@ -14,9 +14,24 @@ from rinkcast.session import scratch_path
 from rinkcast.sources.tables import read_table
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose doc_id is in ``dropped``; rows without an id stay."""
-    return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+ROW = "_row"
+
+
+def _with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for each row, as ids may be missing or repeated; stored, so that all readings agree on it."""
+    path = scratch_path(spark, "corpus-rows")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """id, text: ids that differ for each row and sort by doc_id, missing ones last."""
+    return rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW).alias("id"), "text")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` less those whose key is in ``dropped``, without the keys."""
+    return rows.join(dropped.select(ROW).distinct(), ROW, "left_anti").drop(ROW)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -27,19 +42,22 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    return _without(docs, content_dedup.exact_groups(docs).where("doc_id <> keep_id"))
+    """Keep one row, with the smallest id, of each group of equal texts."""
+    rows = _with_row_keys(spark, docs)
+    return _without(rows, content_dedup.exact_groups(_in_order(rows), "id").where("not kept").select(f"id.{ROW}"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each component of near-duplicates."""
-    return _without(docs, simhash.near_duplicate_components(docs, shingle_words=3, max_distance=3)
-                    .where("doc_id <> component_id"))
+    """Keep one row, with the smallest id, of each component of near-duplicates."""
+    rows = _with_row_keys(spark, docs)
+    return _without(rows, simhash.near_duplicate_components(_in_order(rows), "id", shingle_words=3, max_distance=3)
+                    .where("id <> component_id").select(f"id.{ROW}"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    return _without(docs, decontamination.contained_items(docs, read_table(spark, sf_dir, "benchmark")))
+    rows = _with_row_keys(spark, docs)
+    return _without(rows, decontamination.contained_items(rows, read_table(spark, sf_dir, "benchmark"), ROW))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -24,3 +24,18 @@ def test_stages_keep_the_columns_and_take_empty_input(spark, sf001):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, documents.limit(0), sf001).columns == documents.columns
         assert stage(spark, documents.limit(0), sf001).count() == 0
+
+
+def test_missing_and_repeated_ids_leave_one_row_of_each_text(spark, sf001):
+    a, b, c = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = spark.createDataFrame([(5, a), (5, b), (1, a), (1, a), (None, a), (None, c), (None, c)], "doc_id long, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        left = [tuple(r) for r in stage(spark, docs.repartition(3), sf001).collect()]
+        assert sorted(left, key=lambda r: r[1]) == [(1, a), (5, b), (None, c)]
+
+
+def test_a_leak_takes_only_its_own_row(spark, sf001):
+    item = spark.read.parquet(f"{sf001}/benchmark.parquet").first().text
+    docs = spark.createDataFrame([(5, item), (5, "clean"), (None, item), (None, "clean too")], "doc_id long, text string")
+    left = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()
+    assert sorted(r.text for r in left) == ["clean", "clean too"]
