@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.llm import content_dedup, decontamination, html_text, language_model, personal_data, quality, simhash
-from rinkcast.llm import sentencepiece_codec, substring_dedup, token_counts as word_pieces
+from rinkcast.llm import sentencepiece_codec, substring_dedup, token_counts as word_pieces, warc
+from rinkcast.session import scratch_path
 from rinkcast.sources.tables import read_table
 
 GOOD_QUALITY = 0.7
@@ -87,3 +88,10 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's group of equal texts and whether it is the one that stays."""
     return content_dedup.exact_groups(read_table(spark, tables_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web page as its WARC archive gives it back: the content it has, or the page that it shares it with."""
+    archives = warc.write_archives(read_table(spark, tables_dir, "pages"), scratch_path(spark, "archives"))
+    return warc.capture_index(archives).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key")
