@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rinkcast.functions.columns import col_, strip_ws
 
-# A comma outside double quotes: followed by an even number of quotes to the end.
-_CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# Spark's CSV parser makes room for this many fields and fails beyond them.
+MAX_FIELDS = 20_480
+CSV_LINE = {"mode": "PERMISSIVE", "escape": '"', "lineSep": "\n", "maxColumns": str(MAX_FIELDS),
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 _INTEGER = r"^[+-]?[0-9]+\z"
 _OPTIONAL_INTEGER = r"^([+-]?[0-9]+)?\z"
 
@@ -23,10 +25,18 @@ def strip_one_cr(c: str | Column) -> Column:
                   column.substr(F.lit(1), F.length(column) - F.lit(1))).otherwise(column)
 
 
-def csv_fields(c: str | Column) -> Column:
-    """Split one CSV line into raw fields (quotes kept), honouring quoted commas."""
-    return F.split(col_(c), _CSV_SPLIT, -1)
+def csv_record(c: str | Column, names: list[str]) -> Column:
+    """Parse one CSV line into text fields ``names`` by position; NULL if it has more or fewer fields.
 
+    Quoted fields may hold commas, and a doubled quote inside stands for one.
+    The text has no line feed. A line with ``MAX_FIELDS`` commas or more is
+    not parsed and gives NULL, wherever the commas stand.
+    """
+    line = col_(c)
+    parsed = F.from_csv(line, ", ".join(f"`{n}` STRING" for n in [*names, "_malformed"]),
+                        {**CSV_LINE, "columnNameOfCorruptRecord": "_malformed"})
+    commas = F.length(line) - F.length(F.replace(line, F.lit(","), F.lit("")))
+    return F.when(commas < MAX_FIELDS, parsed)
 
 
 def is_integer(c: Column) -> Column:

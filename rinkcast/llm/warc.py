@@ -272,7 +272,9 @@ def capture_index(archives: DataFrame, id_type: str = "long") -> DataFrame:
     for revisits too. Archives have one record in each gzip member; ids are those of
     ``write_archives``, null for other records. No archives give no captures.
     """
-    runs = reliable_checkpoint(archives.select("archive").repartition("archive").mapInArrow(_sorted_runs, BLOCKS))
+    # A number of partitions, as paths are too small for Spark to see how much there is to read.
+    readers = archives.select("archive").repartition(max(1, archives.count()))
+    runs = reliable_checkpoint(readers.mapInArrow(_sorted_runs, BLOCKS))
     while True:
         n_runs, n_blocks, n_lines = runs.agg(F.count_distinct("run"), F.count("*"), F.coalesce(F.sum(F.size("lines")), F.lit(0))).first()
         n_groups = max(1, -(-n_runs // FAN_IN))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.columns import q
 from rinkcast.presets import METRICS, SITUATIONS
+from rinkcast.session import scratch_path
 
 PLAYER_SEASON = ["playerId", "season"]
 # Rows of the situational feed that agree on these columns are copies of each other.
@@ -53,16 +54,24 @@ def situational_rejections(df: DataFrame) -> DataFrame:
     the four digits after 'situational_' in source_file), 'negative_metric'
     (any metric below zero; NaN and NULL pass) and 'missing_all' (the
     delivery holds no 'all' row for the player-season).
+
+    Deliveries without an 'all' row are found from their keys and stored. Spark
+    thus knows that they are few and joins them without moving the metrics.
     """
+    spark = df.sparkSession
+    path = scratch_path(spark, "deliveries-without-all")
+    (df.groupBy("playerId", "season", "loaded_at").agg(F.max(F.col("situation") == "all").alias("_has_all"))
+     .filter(~F.coalesce("_has_all", F.lit(False)))
+     .select(*[F.col(c).alias(f"_{c}") for c in ("playerId", "season", "loaded_at")], F.lit(True).alias("_lacks_all"))
+     .write.parquet(path))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ("playerId", "season", "loaded_at")]
     file_season = F.regexp_extract("source_file", r"situational_([0-9]{4})", 1).try_cast("int")
     negative = F.expr(" OR ".join(f"coalesce({q(m)} < 0, false)" for m in METRICS))
-    delivery = Window.partitionBy("playerId", "season", "loaded_at")
-    has_all = F.max((F.col("situation") == "all").cast("int")).over(delivery)
     reason = (F.when(~F.coalesce(F.col("situation").isin(SITUATIONS), F.lit(False)),
                      F.lit("bad_situation"))
               .when(F.coalesce(F.col("games_played") < 1, F.lit(False)), F.lit("bad_games"))
               .when(F.coalesce(F.col("season") != file_season, F.lit(False)),
                     F.lit("season_mismatch"))
               .when(negative, F.lit("negative_metric"))
-              .when(F.coalesce(has_all, F.lit(0)) == 0, F.lit("missing_all")))
-    return df.withColumn("reason", reason)
+              .when(F.col("_lacks_all"), F.lit("missing_all")))
+    return df.join(spark.read.parquet(path), same, "left").select(*df.columns, reason.alias("reason"))

@@ -7,6 +7,8 @@ scoring statistics and the preset-v2 fantasy points.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from rinkcast.plans.feeds import (read_boxscore_feed, scored_pairs, season_panel
 from rinkcast.functions.scoring import preset_weights, weighted_score
 from rinkcast.presets import PANEL_STATISTIC_SOURCES, TEAM_ALIASES
 from rinkcast.session import reliable_checkpoint, scratch_path
+from rinkcast.sources.boxscore import read_boxscore_lines, rejected_lines
 from rinkcast.sources.situational import read_situational
 
 PANEL_COLUMNS = ["playerId", "season", "name", "team", "position", "games_played", "Goals",
@@ -41,16 +44,22 @@ def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     return panel_from_scored(scored_pairs(spark, tables_dir))
 
 
-def write_season_panel(spark: SparkSession, tables_dir: str) -> str:
+def write_quarantine(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write failing rows of both feeds, with their reason, to ``out_dir``/situational and ``out_dir``/boxscore."""
+    (situational_rejections(read_situational(spark, tables_dir)).filter(F.col("reason").isNotNull())
+     .write.parquet(os.path.join(out_dir, "situational")))
+    rejected_lines(read_boxscore_lines(spark, tables_dir)).write.parquet(os.path.join(out_dir, "boxscore"))
+
+
+def write_season_panel(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> str:
     """Report failing feed rows, build the wide panel and write it partitioned by season.
 
     Validation is a report beside the panel: failing rows go to a quarantine
     table with their reason, and a latest delivery with such rows stays the
     latest, so figures it corrected never return. Returns the wide panel's path.
     """
+    write_quarantine(spark, tables_dir, quarantine_dir or scratch_path(spark, "quarantine"))
     feed = read_situational(spark, tables_dir)
-    (situational_rejections(feed).filter(F.col("reason").isNotNull())
-     .write.parquet(scratch_path(spark, "situational-quarantine")))
     box = box_link_side(read_boxscore_feed(spark, tables_dir))
     pairs = fingerprint_pairs(pivot_latest(feed), box)
     named = pairs.withColumns({s: F.col(src) for s, src in PANEL_STATISTIC_SOURCES.items() if s != src})

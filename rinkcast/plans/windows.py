@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rinkcast.operators.features import (feature_frame, feature_names, features_array,
                                          fit_vocabulary, one_hot)
-from rinkcast.operators.windows import consecutive_windows, slot_suffix, unique_rows
+from rinkcast.operators.windows import histories, slot_suffix, unique_rows, windows_of
 from rinkcast.plans.panel import PANEL_COLUMNS, build_panel
 from rinkcast.session import reliable_checkpoint, scratch_path
 
@@ -20,36 +20,44 @@ def unique_panel_of(panel: DataFrame) -> DataFrame:
     return unique_rows(panel, ["playerId", "season"])
 
 
-def history_windows(panel: DataFrame, horizon: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Windows of ``horizon`` consecutive seasons; slot columns without past scores, then ``extra`` ones."""
-    w = consecutive_windows(panel, "playerId", "season", horizon, [*SLOT_COLUMNS, *extra])
-    return (w.withColumnsRenamed({"first_period": "first_season", "last_period": "last_season"})
-            .withColumn("horizon", F.lit(horizon)))
+def season_histories(panel: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Each season of a player beside those just before it, as far back as a label and the longest horizon need.
 
+    Every horizon is read from this one pass. ``extra`` names panel columns that
+    are carried besides the usual ones.
+    """
+    carry = list(dict.fromkeys([*SLOT_COLUMNS, *extra, "Fantasy_Points"]))
+    return histories(panel, "playerId", "season", max(HORIZONS) + 1, carry)
 
-def labelled_windows(panel: DataFrame, horizon: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Windows of ``horizon`` seasons followed by the labelled target season.
 
-    One pass over windows of horizon + 1 seasons: features from the first
-    ``horizon`` slots, label (NULL as 0) from the last. ``extra`` names panel
-    columns that the slots hold besides the usual ones.
+def labelled_of(rows: DataFrame, horizon: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Training windows in ``season_histories``: ``horizon`` seasons followed by the labelled target season.
+
+    The label is the target season's score, NULL as 0.
     """
     slots = [*SLOT_COLUMNS, *extra]
-    carry = list(dict.fromkeys([*slots, "Fantasy_Points"]))
-    w = consecutive_windows(panel, "playerId", "season", horizon + 1, carry)
-    label_col = "Fantasy_Points" + slot_suffix(horizon)
+    windows = windows_of(rows, "playerId", "season", horizon + 1, [*slots, *(["Fantasy_Points"] if "Fantasy_Points" not in extra else [])])
     slot_cols = [c + slot_suffix(s) for s in range(horizon) for c in slots]
-    return w.select("playerId", F.lit(horizon).alias("horizon"),
-                    F.col("last_period").alias("target_season"),
-                    F.coalesce(F.col(label_col), F.lit(0.0)).alias("label"), *slot_cols)
+    return windows.select("playerId", F.lit(horizon).alias("horizon"), F.col("last_period").alias("target_season"),
+                          F.coalesce("Fantasy_Points" + slot_suffix(horizon), F.lit(0.0)).alias("label"), *slot_cols)
 
 
-def current_windows(panel: DataFrame, horizon: int, latest: int, extra: tuple[str, ...] = ()) -> DataFrame:
-    """Windows of the data set's last ``horizon`` seasons, ending in ``latest``."""
-    recent = panel.filter(F.col("season") > F.lit(latest - horizon))
-    w = history_windows(recent, horizon, extra).filter(F.col("last_season") == latest)
+def labelled_windows(panel: DataFrame, horizon: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Training windows of one horizon straight from a panel."""
+    return labelled_of(season_histories(panel, extra), horizon, extra)
+
+
+def current_of(rows: DataFrame, horizon: int, latest: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Windows in ``season_histories`` of the last ``horizon`` seasons, ending in ``latest``."""
+    windows = windows_of(rows.filter(F.col("season") == latest), "playerId", "season", horizon, [*SLOT_COLUMNS, *extra])
     last = slot_suffix(horizon - 1)
-    return w.withColumn("_games_L", F.col("games_played" + last)).withColumn("_team_L", F.col("team" + last))
+    return (windows.withColumnsRenamed({"first_period": "first_season", "last_period": "last_season"})
+            .withColumns({"horizon": F.lit(horizon), "_games_L": F.col("games_played" + last), "_team_L": F.col("team" + last)}))
+
+
+def current_windows(panel: DataFrame, horizon: int, latest: int, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Current windows of one horizon straight from a panel."""
+    return current_of(season_histories(panel, extra), horizon, latest, extra)
 
 
 def latest_season(panel: DataFrame) -> int:
@@ -63,73 +71,67 @@ def _stack(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _panel_histories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return season_histories(unique_panel_of(build_panel(spark, tables_dir)))
+
+
+def _each_horizon(seasons) -> Column:
+    """Row by row, every horizon that fits into ``seasons`` consecutive ones."""
+    return F.explode(F.filter(F.array(*[F.lit(k) for k in HORIZONS]), lambda k: k <= seasons)).alias("horizon")
+
+
 def history_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """k consecutive seasons of a player side by side, for k of 1, 2 and 3."""
-    panel = unique_panel_of(build_panel(spark, tables_dir))
-    return _stack([history_windows(panel, k).select("playerId", "horizon", "first_season",
-                                                    "last_season") for k in HORIZONS])
+    rows = _panel_histories(spark, tables_dir).select("playerId", "season", _each_horizon(F.col("run")))
+    return rows.select("playerId", "horizon", (F.col("season") - F.col("horizon") + 1).alias("first_season"),
+                       F.col("season").alias("last_season"))
 
 
 def attach_next_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """History windows labelled with the next season's score; players absent then dropped."""
-    panel = unique_panel_of(build_panel(spark, tables_dir))
-    nxt = panel.select("playerId", (F.col("season") - 1).alias("last_season"),
-                       F.coalesce("Fantasy_Points", F.lit(0.0)).alias("label"))
-    frames = []
-    for k in HORIZONS:
-        w = history_windows(panel, k).select("playerId", "horizon", "last_season")
-        frames.append(w.join(nxt, ["playerId", "last_season"], "inner").select(
-            "playerId", "horizon", (F.col("last_season") + 1).alias("target_season"), "label"))
-    return _stack(frames)
+    return _panel_histories(spark, tables_dir).select(
+        "playerId", _each_horizon(F.col("run") - 1), F.col("season").alias("target_season"),
+        F.coalesce("back0.Fantasy_Points", F.lit(0.0)).alias("label"))
 
 
 def training_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled windows for k of 1, 2, 3; one training table written per horizon."""
-    # Three writes read the panel: materialise it once instead of rebuilding it per horizon.
-    panel = reliable_checkpoint(unique_panel_of(build_panel(spark, tables_dir)))
+    # Three writes read the histories: sorted and stored once.
+    rows = reliable_checkpoint(_panel_histories(spark, tables_dir))
     base = scratch_path(spark, "training-windows")
     frames = []
     for k in HORIZONS:
         path = f"{base}/horizon={k}"
-        labelled_windows(panel, k).write.mode("overwrite").parquet(path)
+        labelled_of(rows, k).write.mode("overwrite").parquet(path)
         frames.append(spark.read.parquet(path).select("playerId", "horizon", "target_season", "label"))
     return _stack(frames)
 
 
+def _ending_in_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Histories that end in the panel's latest season (one value, so broadcasting it is bounded)."""
+    rows = reliable_checkpoint(_panel_histories(spark, tables_dir).select("playerId", "season", "run", "back0"))
+    return rows.join(F.broadcast(rows.agg(F.max("season").alias("season"))), "season", "left_semi")
+
+
 def current_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled windows ending in the latest season, one per player and horizon."""
-    panel = unique_panel_of(build_panel(spark, tables_dir))
-    latest = latest_season(panel)
-    return _stack([current_windows(panel, k, latest).select(
-        "playerId", "horizon", F.col("_games_L").alias("games_played"),
-        F.col("_team_L").alias("team")) for k in HORIZONS])
+    return _ending_in_latest(spark, tables_dir).select("playerId", _each_horizon(F.col("run")), "back0.games_played", "back0.team")
 
 
 def eligibility_semi_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current windows that also meet the name-keyed rule: season L-k present for k >= 2."""
-    panel = unique_panel_of(build_panel(spark, tables_dir))
-    latest = latest_season(panel)
-    frames = []
-    for k in HORIZONS:
-        w = current_windows(panel, k, latest).select("playerId", "horizon")
-        if k >= 2:
-            older = panel.filter(F.col("season") == latest - k).select("playerId")
-            w = w.join(older, "playerId", "left_semi")
-        frames.append(w)
-    return _stack(frames)
+    rows = _ending_in_latest(spark, tables_dir).select("playerId", "run", _each_horizon(F.col("run")))
+    return rows.filter((F.col("horizon") == 1) | (F.col("run") > F.col("horizon"))).select("playerId", "horizon")
 
 
 def split_features_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows with the label beside the number of features of their horizon."""
     panel = build_panel(spark, tables_dir)
     vocab = fit_vocabulary(panel)
-    unique = unique_panel_of(panel)
-    frames = []
-    for k in HORIZONS:
-        n = len(feature_names(k, vocab))
-        frames.append(labelled_windows(unique, k).select(
-            "playerId", "horizon", "target_season", "label", F.lit(n).alias("n_features")))
-    return _stack(frames)
+    sizes = F.create_map(*[F.lit(v) for k in HORIZONS for v in (k, len(feature_names(k, vocab)))])
+    return season_histories(unique_panel_of(panel)).select(
+        "playerId", _each_horizon(F.col("run") - 1), F.col("season").alias("target_season"),
+        F.coalesce("back0.Fantasy_Points", F.lit(0.0)).alias("label")).withColumn("n_features", sizes[F.col("horizon")])
 
 
 def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,10 +144,10 @@ def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full training rows per horizon: label and the feature array in layout order."""
     panel = build_panel(spark, tables_dir)
     vocab = fit_vocabulary(panel)
-    unique = unique_panel_of(panel)
+    rows = reliable_checkpoint(season_histories(unique_panel_of(panel)))
     frames = []
     for k in HORIZONS:
-        f = feature_frame(labelled_windows(unique, k), k, vocab,
+        f = feature_frame(labelled_of(rows, k), k, vocab,
                           ["playerId", "horizon", "target_season", "label"])
         frames.append(features_array(f, feature_names(k, vocab)))
     return _stack(frames)
@@ -155,10 +157,10 @@ def scoring_feature_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled feature rows of the latest seasons per horizon, in the training layout."""
     panel = build_panel(spark, tables_dir)
     vocab = fit_vocabulary(panel)
-    unique = unique_panel_of(panel)
-    latest = latest_season(unique)
+    rows = reliable_checkpoint(season_histories(unique_panel_of(panel)))
+    latest = latest_season(rows)
     frames = []
     for k in HORIZONS:
-        f = feature_frame(current_windows(unique, k, latest), k, vocab, ["playerId", "horizon"])
+        f = feature_frame(current_of(rows, k, latest), k, vocab, ["playerId", "horizon"])
         frames.append(features_array(f, feature_names(k, vocab)))
     return _stack(frames)

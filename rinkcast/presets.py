@@ -87,10 +87,6 @@ BOX_FIELDS = [
 ]
 BOX_INT_FIELDS = BOX_FIELDS[3:]
 
-# Model families and horizons (seasons of history) of the forecast.
-FAMILIES = ["neural_net", "random_forest"]
-HORIZONS = [1, 2, 3]
-
 SITUATIONAL_SCHEMA = T.StructType(
     [
         T.StructField("playerId", T.LongType()),

@@ -7,17 +7,16 @@ names are never used; the season comes from the file name.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.functions.columns import unquote
-from rinkcast.functions.parsing import (csv_fields, is_integer, is_optional_integer,
-                                        strip_one_cr, to_long)
+from rinkcast.functions.parsing import csv_record, is_integer, is_optional_integer, strip_one_cr, to_long
 from rinkcast.presets import BOX_FIELDS, BOX_INT_FIELDS
 from rinkcast.sources.tables import read_table
 
-N_FIELDS = len(BOX_FIELDS)
-
 
 def read_boxscore_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "boxscore_raw")
@@ -30,18 +29,21 @@ def season_from_file_name(c: str | Column = "file_name") -> Column:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Add ``_fields`` (unquoted fields), ``_clean`` (line without one CR) and ``_kind``.
+    """Add ``_fields`` (the line's fields by position; NULL if not 17) and ``_kind``.
 
     ``_kind`` is 'data', 'skip' (lines 1-2 and empty lines), 'field_count' or
-    'not_integer'. The fields are split and unquoted once, as one array.
+    'not_integer'.
     """
-    df = (lines.withColumn("_clean", strip_one_cr("line"))
-          .withColumn("_fields", F.transform(csv_fields("_clean"), unquote)))
-    fields = F.col("_fields")
-    ints_ok = (is_integer(F.get(fields, 3))
-               & F.forall(F.slice(fields, 5, N_FIELDS - 4), is_optional_integer))
-    kind = (F.when((F.col("line_no") <= 2) | (F.col("_clean") == ""), F.lit("skip"))
-            .when(F.size(fields) != N_FIELDS, F.lit("field_count"))
+    clean = strip_one_cr("line")
+    df = lines.withColumn("_fields", csv_record(clean, BOX_FIELDS))
+
+    def field(name: str) -> Column:
+        return F.coalesce(F.col("_fields")[name], F.lit(""))
+
+    first, *others = [f for f in BOX_FIELDS if f in BOX_INT_FIELDS]
+    ints_ok = reduce(and_, [is_optional_integer(field(f)) for f in others], is_integer(field(first)))
+    kind = (F.when((F.col("line_no") <= 2) | (clean == ""), F.lit("skip"))
+            .when(F.col("_fields").isNull() | F.col("_fields._malformed").isNotNull(), F.lit("field_count"))
             .when(~ints_ok, F.lit("not_integer"))
             .otherwise(F.lit("data")))
     return df.withColumn("_kind", kind)
@@ -49,10 +51,9 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
 def parse_data_lines(classified: DataFrame) -> DataFrame:
     """Typed box-score rows from lines classified as data."""
-    fields = F.col("_fields")
     cols = [F.col("file_name"), F.col("line_no"), season_from_file_name().alias("season")]
-    for i, name in enumerate(BOX_FIELDS):
-        value = F.get(fields, i)
+    for name in BOX_FIELDS:
+        value = F.coalesce(F.col("_fields")[name], F.lit(""))
         cols.append((to_long(value) if name in BOX_INT_FIELDS else value).alias(name))
     return classified.filter(F.col("_kind") == "data").select(*cols)
 
