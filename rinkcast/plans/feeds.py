@@ -65,7 +65,7 @@ def situational_csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame
     from rinkcast.sources.files import read_situational_csv, write_situational_csv
     out = scratch_path(spark, "situational-csv")
     write_situational_csv(read_situational(spark, tables_dir), out)
-    return with_metrics_map(read_situational_csv(spark, out))
+    return with_metrics_map(read_situational_csv(spark, out, scratch_path(spark, "situational-csv-quarantine")))
 
 
 def boxscore_file_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:

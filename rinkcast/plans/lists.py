@@ -11,7 +11,8 @@ from rinkcast.operators.ranking import rank_rows
 from rinkcast.plans.panel import unique_panel
 from rinkcast.plans.predictions import ensemble_average, manifest
 from rinkcast.presets import TEAM_ALIASES
-from rinkcast.sources.ranked_lists import list_entries, read_ranked_lines
+from rinkcast.session import scratch_path
+from rinkcast.sources.ranked_lists import list_entries, read_list_files, read_ranked_lines, write_list_files
 
 
 def read_ranked_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -19,6 +20,13 @@ def read_ranked_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
     return list_entries(read_ranked_lines(spark, tables_dir))
 
 
+def ranked_list_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every list delivered as a text file and read back from the files alone."""
+    folder = scratch_path(spark, "ranked-lists")
+    write_list_files(read_ranked_lines(spark, tables_dir), folder)
+    return list_entries(read_list_files(spark, folder))
+
+
 def parse_entries(entries: DataFrame, strict: bool = False) -> DataFrame:
     parts = ranked_entry_parts("value", strict)
     return entries.select("list_id", "source", "edition", "position",

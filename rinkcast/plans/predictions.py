@@ -122,11 +122,12 @@ def read_member_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.coalesce("n_null", F.lit(0)).cast("long").alias("n_null")))
 
 
+# A rewrite takes the place of the revision so many before it.
+KEPT_REVISIONS = 3
 STORE_SCHEMA = T.StructType(
     [f for f in MEMBER_PREDICTIONS_SCHEMA.fields if f.name not in ("run_id", "horizon", "family", "member")]
-    + [T.StructField("run_id", T.LongType()), T.StructField("revision", T.IntegerType()),
-       T.StructField("horizon", T.IntegerType()), T.StructField("family", T.StringType()),
-       T.StructField("member", T.IntegerType())])
+    + [T.StructField("revision", T.IntegerType()), T.StructField("run_id", T.LongType()), T.StructField("slot", T.IntegerType()),
+       T.StructField("horizon", T.IntegerType()), T.StructField("family", T.StringType()), T.StructField("member", T.IntegerType())])
 
 
 def _store_revisions(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -136,14 +137,18 @@ def _store_revisions(spark: SparkSession, store_dir: str) -> DataFrame:
 def write_prediction_store(spark: SparkSession, rows: DataFrame, store_dir: str) -> DataFrame:
     """Write predictions, one store per run partitioned by horizon, family and member.
 
-    All runs are written in one job, each under a new revision of its store.
+    All runs are written in one job, each as a new revision of its store.
     Readers take a run's newest revision, so rewriting a run replaces it whole
-    and other runs stay. Returns the store read back.
+    and other runs stay. A run has ``KEPT_REVISIONS`` places for revisions, used in
+    turn: a reader that started before a rewrite still finds its files, and the
+    store does not grow. Returns the store read back.
     """
     newest = (_store_revisions(spark, store_dir).agg(F.max("revision")).first()[0]
               if is_stored(spark, store_dir) else None)
-    (rows.withColumn("revision", F.lit((newest or 0) + 1)).write.mode("append")
-     .partitionBy("run_id", "revision", "horizon", "family", "member").parquet(store_dir))
+    revision = (newest or 0) + 1
+    (rows.withColumns({"revision": F.lit(revision), "slot": F.lit(revision % KEPT_REVISIONS)})
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id", "slot", "horizon", "family", "member").parquet(store_dir))
     return read_prediction_store(spark, store_dir)
 
 

@@ -11,11 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rinkcast.presets import SITUATIONAL_SCHEMA
+from rinkcast.session import reliable_checkpoint
 from rinkcast.sources.situational import nan_metrics_to_null
 
-CSV_READ = {"header": "true", "enforceSchema": "false", "mode": "FAILFAST", "nanValue": "NaN",
+MALFORMED = "_malformed"
+CSV_READ = {"header": "true", "enforceSchema": "false", "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED, "nanValue": "NaN",
             "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
             "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSXXX"}
 CSV_WRITE = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
@@ -29,10 +32,21 @@ def write_situational_csv(df: DataFrame, out_dir: str) -> None:
      .partitionBy("_season").csv(out_dir))
 
 
-def read_situational_csv(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Headed situational CSV files of any number of seasons; NaN metrics become NULL."""
-    df = spark.read.schema(SITUATIONAL_SCHEMA).options(**CSV_READ).csv(paths)
-    return nan_metrics_to_null(df.select(*SITUATIONAL_SCHEMA.fieldNames()))
+def read_situational_csv(spark: SparkSession, paths: str | list[str], quarantine_dir: str | None = None) -> DataFrame:
+    """Headed situational CSV files of any number of seasons; NaN metrics become NULL.
+
+    Lines with a field too few or too many, or with one of the wrong type, are
+    left out. Given ``quarantine_dir``, they are written there with the name of
+    their file; without it, the first such line stops the read.
+    """
+    schema = T.StructType([*SITUATIONAL_SCHEMA.fields, T.StructField(MALFORMED, T.StringType())])
+    rows = spark.read.schema(schema).options(**(CSV_READ | ({} if quarantine_dir else {"mode": "FAILFAST"}))).csv(paths)
+    if quarantine_dir:
+        # Parsed once and stored: Spark does not read malformed lines alone.
+        rows = reliable_checkpoint(rows.select("*", F.col("_metadata.file_path").alias("file")))
+        rows.filter(F.col(MALFORMED).isNotNull()).select("file", F.col(MALFORMED).alias("line")).write.parquet(quarantine_dir)
+        rows = rows.filter(F.col(MALFORMED).isNull())
+    return nan_metrics_to_null(rows.select(*SITUATIONAL_SCHEMA.fieldNames()))
 
 
 def write_box_files(lines: DataFrame, out_dir: str) -> None:

@@ -1,4 +1,4 @@
-"""Ranked player lists stored one line per row."""
+"""Ranked player lists, delivered as text files in which only the order of lines gives the rank."""
 
 from __future__ import annotations
 
@@ -14,6 +14,27 @@ def read_ranked_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ranked_lists")
 
 
+LIST = ["list_id", "source", "edition"]
+
+
+def write_list_files(lines: DataFrame, out_dir: str) -> None:
+    """One text file per list, under a folder that names its list_id, source and edition; lines end in CR and LF."""
+    (lines.repartition(*LIST).sortWithinPartitions(*LIST, "line_no").select(*LIST, F.coalesce("entry", F.lit("")).alias("entry"))
+     .write.option("lineSep", "\r\n").partitionBy(*LIST).text(out_dir))
+
+
+def read_list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all list files in ``folder``, read in one job; only a line feed ends a line.
+
+    A long file is read in blocks by several tasks. ``block`` and ``line_no``
+    keep the order of a file's lines: where the block starts, and a number that
+    rises within it.
+    """
+    raw = (spark.read.schema("entry string, list_id long, source string, edition int").option("lineSep", "\n").text(folder)
+           .select(*LIST, "entry", F.col("_metadata.file_block_start").alias("block")))
+    return raw.withColumn("line_no", F.monotonically_increasing_id())
+
+
 def list_entries(lines: DataFrame) -> DataFrame:
     """One row per non-blank entry of every list, numbered from 1 in line order.
 
@@ -22,6 +43,6 @@ def list_entries(lines: DataFrame) -> DataFrame:
     """
     values = (lines.withColumn("value", unquote(strip_ws("entry")))
               .filter(F.col("value") != ""))
-    ranked = rank_rows(values, ["list_id"], [("line_no", False)], "position")
-    return ranked.select("list_id", "source", "edition",
-                         F.col("position").cast("int").alias("position"), "value")
+    order = [(c, False) for c in ("block", "line_no") if c in lines.columns]
+    ranked = rank_rows(values, LIST, order, "position")
+    return ranked.select(*LIST, F.col("position").cast("int").alias("position"), "value")
