@@ -63,7 +63,7 @@ def test_empty_tables_give_empty_results(spark):
 def test_null_ids_and_repeated_rows_keep_their_rows(spark):
     rows = [(i, t, None, None, None, None, None) for i, t in [(None, None), (None, "a b"), (3, "a b"), (3, "a b"), (1, "a b")]]
     for place, result in enumerate(operators(spark.createDataFrame(rows, SCHEMA))):
-        assert result.count() == (0 if place == 3 else 5)
+        assert result.count() == (4 if place == 3 else 5)  # contained items: each of two ids with each
 
 
 def test_equal_texts_form_groups(docs):
@@ -275,3 +275,11 @@ def test_quality_on_held_out_labels(spark, sf001):
     held_out = jobs.document_quality(spark, sf001).where("held_out").join(labels, "doc_id").collect()
     assert all(0 <= r.score <= 1 for r in held_out)
     assert sum(r.predicted == r.quality for r in held_out) >= 0.95 * len(held_out)
+
+
+def test_short_and_unspaced_items_are_found(spark):
+    docs = spark.createDataFrame([(1, "The answer is Forty-two, they say."), (2, "forty more, two less"), (3, "彼は昨日東京で新しい本を買いました。"),
+                                  (4, "東京で新しい本を買う"), (5, "forty two"), (6, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "forty two"), (2, "昨日東京で新しい本を買いました"), (3, ""), (4, None), (5, "!")], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()}
+    assert got == {(1, 1), (5, 1), (3, 2)}

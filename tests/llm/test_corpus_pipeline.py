@@ -39,3 +39,10 @@ def test_a_leak_takes_only_its_own_row(spark, sf001):
     docs = spark.createDataFrame([(5, item), (5, "clean"), (None, item), (None, "clean too")], "doc_id long, text string")
     left = corpus_pipeline.drop_benchmark_leaks(spark, docs, sf001).collect()
     assert sorted(r.text for r in left) == ["clean", "clean too"]
+
+
+def test_input_columns_keep_their_values(spark, sf001):
+    text = " ".join(f"clean{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, "r", "s", 5.0)], "doc_id long, text string, row string, _row string, score double")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert [tuple(r) for r in stage(spark, docs, sf001).collect()] == [(1, text, "r", "s", 5.0)]
