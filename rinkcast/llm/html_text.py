@@ -29,15 +29,24 @@ ASIDE_TAGS = frozenset("head script style noscript template nav header footer as
 INLINE_TAGS = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark "
                         "q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Words in class, id or role that name what surrounds an article.
-ASIDE_NAMES = re.compile(
-    r"(^|[\s_-])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|"
-    r"nav\w*|menu|breadcrumbs?|sidebar|aside|footer|masthead|comments?|disqus|replies|related|share|social|widget|"
-    r"complementary|contentinfo|search)($|[\s_-])", re.IGNORECASE)
+# Words that name what surrounds an article, and those that only say what kind of box it is.
+ASIDE_WORDS = (r"ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav[a-z]*|menu|"
+               r"breadcrumbs?|sidebar|aside|footer|masthead|comments?|disqus|replies|related|share|social|widget|"
+               r"complementary|contentinfo|search")
+BOX_WORDS = (r"area|articles?|bar|block|body|bottom|box|buttons?|card|container|content|entry|form|global|group|header|icons?|inner|item|"
+             r"left|links?|list|main|outer|page|panel|posts?|primary|right|row|secondary|section|signup|site|slot|stories|thread|top|"
+             r"unit|wrap[a-z]*|js|the|[a-z]|[0-9][a-z0-9]*")
+# A name in class, id or role: all its words must be known, as a heading or section may be called "related-work".
+ASIDE_NAMES = re.compile(rf"(?<!\S)((?:{BOX_WORDS})[_-]+)*({ASIDE_WORDS})([_-]+(?:{BOX_WORDS}|{ASIDE_WORDS}))*(?!\S)", re.IGNORECASE)
 # Names of asides with sentences of their own, which may outweigh a short article.
 PROSE_ASIDES = re.compile(
     r"(^|\s)(ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|notice|newsletter|comments?|disqus|replies|related)"
     r"($|[\s_-])", re.IGNORECASE)
+# Elements that hold a piece of running text are no boxes, whatever they are called.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre figcaption".split())
+# A new one of these ends an open one in the same list or table.
+ENDED_BY_NEXT = {"li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)), "tr": ("tr td th", ("table",)),
+                 "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table")), "option": ("option", ("select",))}
 SMOOTHING_LINES = 2
 
 Line = tuple[str, int, tuple[int, ...]]  # text, tags, numbers of the open elements
@@ -113,6 +122,14 @@ class _Lines(HTMLParser):
             inner = next((i for i in range(len(self.open) - 1, 0, -1) if self.open[i][0] not in INLINE_TAGS), 0)
             if self.open[inner][0] == "p":
                 del self.open[inner:]
+        if tag in ENDED_BY_NEXT:
+            ended, parents = ENDED_BY_NEXT[tag]
+            for i in range(len(self.open) - 1, 0, -1):
+                if self.open[i][0] in parents:
+                    break
+                if self.open[i][0] in ended.split():
+                    del self.open[i:]
+                    break
         _, _, left_out, around = self.open[-1]
         left_out = left_out or tag in ASIDE_TAGS
         self.elements += 1
@@ -121,7 +138,7 @@ class _Lines(HTMLParser):
             if tag == "main" or ("role", "main") in attrs:
                 self.articles.add(self.elements)
                 self.wrappers.update(around)
-            elif tag == "form" or tag not in ("html", "body", "article") and any(map(ASIDE_NAMES.search, names)):
+            elif tag == "form" or tag not in {"html", "body", "article"} | TEXT_TAGS and any(map(ASIDE_NAMES.search, names)):
                 self.asides[self.elements] = any(map(PROSE_ASIDES.search, names)), {e[1] for e in self.open}
                 around = *around, self.elements
         if tag in ("main", "article") or ("role", "main") in attrs:

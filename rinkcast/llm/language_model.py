@@ -21,7 +21,7 @@ PAIR = np.uint64(0x2545F4914F6CDD1D)
 ONE = np.uint64(1)
 TOP = np.uint64(1 << 63)
 BUCKETS = 64
-STEPS = 2  # deleted counts are gathered in steps of half a doubling
+STEPS = 8  # deleted counts are gathered in steps of an eighth of a doubling
 NEVER = -999
 WIDE = 2048  # room for the steps when three numbers become one
 TOKENS, KINDS = -1, -2
@@ -146,7 +146,7 @@ def score_texts(docs: DataFrame, held_out: Column, id_column: str = "doc_id", te
     blocks = Blocks(docs, id_column, text_column, {"held_out": F.coalesce(held_out, F.lit(False))})
     counts = answered(blocks.ask(_asked), _sums)
     deleted = blocks.each(_deleted_counts, "bucket long, pair_step long, word_step long, n long", counts)
-    # The rows that meet here are kinds of deleted counts, a few thousand for any corpus.
+    # The rows that meet here are kinds of deleted counts, some ten thousand for any corpus.
     learned = (deleted.groupBy("bucket", "pair_step", "word_step").agg(F.sum("n").alias("n"))
                .groupBy().applyInArrow(_learn, "weights binary"))
     to_all = learned.select(F.explode(F.sequence(F.lit(0), F.lit(blocks.count - 1))).alias("block"),

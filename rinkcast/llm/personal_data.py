@@ -12,6 +12,7 @@ The field's weights are learned from the patterns' own findings.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -170,33 +171,46 @@ class SkipChainField:
                 if kind < 0 and b[:NONE].max() >= least]
 
 
-def train(texts: list[str], steps: int = 400, rate: float = 0.5, decay: float = 1e-3) -> SkipChainField:
+SHAPE, CHAIN, SKIP = 0, 1, 2
+Counts = Counter[tuple[int, int, int]]
+
+
+def evidence(text: str) -> Counts:
+    """What a text teaches: how often a form has a label, and which labels linked mentions have.
+
+    Keys are (SHAPE, the form's features as bits, label), or (CHAIN or SKIP, label, label).
+    """
+    spans = mentions(text)
+    kinds = [k if k >= 0 else NONE for k in _observed(spans, pattern_spans(text))]
+    found: Counts = Counter((SHAPE, sum(1 << i for i, x in enumerate(shape(text[s:e])) if x), k) for (s, e), k in zip(spans, kinds))
+    near, far = _links(text, spans)
+    found.update((CHAIN, kinds[a], kinds[b]) for a, b in near)
+    found.update((SKIP, kinds[a], kinds[b]) for a, b in far if kinds[a] != NONE and kinds[b] != NONE)
+    return found
+
+
+def learn(seen: Counts, steps: int = 400, rate: float = 0.5, decay: float = 1e-3) -> SkipChainField:
     """Piecewise training: shapes by softmax regression, links by how often their ends' labels go together.
 
-    Skip links start from counts that favour equal labels, so that a small
-    sample without repeated mentions still gives a field that is consistent.
+    Skip links start from counts that favour equal labels, so that a corpus
+    without repeated mentions still gives a field that is consistent.
     """
-    rows, labels = [], []
     chain, skip = np.ones((NONE + 1, NONE + 1)), np.ones((NONE + 1, NONE + 1)) + 50 * np.eye(NONE + 1)
     skip[NONE, NONE] = 5
-    for text in texts:
-        spans = mentions(text)
-        kinds = [k if k >= 0 else NONE for k in _observed(spans, pattern_spans(text))]
-        rows += [shape(text[s:e]) for s, e in spans]
-        labels += kinds
-        near, far = _links(text, spans)
-        for links, counts in ((near, chain), (far, skip)):
-            for a, b in links:
-                if links is near or kinds[a] != NONE and kinds[b] != NONE:
-                    counts[kinds[a], kinds[b]] += 1
-    x = np.array(rows, dtype=float).reshape(len(rows), len(shape("0")))
-    y = np.eye(NONE + 1)[np.array(labels, dtype=int)]
-    weights = np.zeros((x.shape[1], NONE + 1))
+    for (part, a, b), n in seen.items():
+        if part != SHAPE:
+            (chain if part == CHAIN else skip)[a, b] += n
+    forms = sorted((bits, label, n) for (part, bits, label), n in seen.items() if part == SHAPE)
+    size = len(shape("0"))
+    x = np.array([[bits >> i & 1 for i in range(size)] for bits, _, _ in forms], dtype=float).reshape(len(forms), size)
+    y = np.eye(NONE + 1)[np.array([label for _, label, _ in forms], dtype=int)]
+    share = np.array([n for _, _, n in forms], dtype=float)[:, None] / max(1, sum(n for _, _, n in forms))
+    weights = np.zeros((size, NONE + 1))
     weights[0, NONE] = 2.0
     for _ in range(steps if len(x) else 0):
         scores = x @ weights
         guess = np.exp(scores - scores.max(axis=1, keepdims=True))
-        weights -= rate * (x.T @ (guess / guess.sum(axis=1, keepdims=True) - y) / len(x) + decay * weights)
+        weights -= rate * (x.T @ (share * (guess / guess.sum(axis=1, keepdims=True) - y)) + decay * weights)
 
     def association(counts: np.ndarray) -> np.ndarray:
         share = counts / counts.sum()
@@ -205,29 +219,28 @@ def train(texts: list[str], steps: int = 400, rate: float = 0.5, decay: float =
     return SkipChainField(weights, association(chain), association(skip))
 
 
-def fit(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", sample_rows: int = 5_000) -> SkipChainField:
-    """Train on the mentions of at most ``sample_rows`` documents, those with the smallest hashes of their ids.
+def train(texts: list[str]) -> SkipChainField:
+    """Learn from a few texts."""
+    return learn(sum(map(evidence, texts), Counter()))
 
-    Only the stretches of text around mentions reach the driver.
-    """
-    chosen = F.broadcast(docs.select(F.col(id_column).alias("sampled")).where("sampled is not null").distinct()
-                         .orderBy(F.xxhash64("sampled"), "sampled").limit(sample_rows))
 
-    def around(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def fit(docs: DataFrame, text_column: str = "text") -> SkipChainField:
+    """Learn from every mention of all documents.
+
+    A form has a dozen yes-or-no features, so however large the corpus, the
+    counts that reach the driver are a few thousand rows at most.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: Counts = Counter()
         for batch in batches:
-            kept = []
-            for text in map(lambda t: t.as_py() or "", batch.column("text")):
-                pieces, end = [], 0
-                for start, stop in mentions(text)[:100]:
-                    pieces.append(text[max(end, start - 40):stop + 2])
-                    end = stop + 2
-                if pieces:
-                    kept.append("\n".join(pieces))
-            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string())], names=["text"])
-
-    rows = (docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-            .join(chosen, F.col("id") == F.col("sampled")).select("text").mapInArrow(around, "text string").collect())
-    return train(sorted(r["text"] for r in rows))
+            for text in batch.column("text"):
+                seen.update(evidence(text.as_py() or ""))
+        columns = list(zip(*[(*key, n) for key, n in seen.items()])) or [()] * 4
+        yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["part", "a", "b", "n"])
+
+    rows = (docs.select(F.col(text_column).alias("text")).mapInArrow(count, "part long, a long, b long, n long")
+            .groupBy("part", "a", "b").agg(F.sum("n").alias("n")).collect())
+    return learn(Counter({(r["part"], r["a"], r["b"]): r["n"] for r in rows}))
 
 
 SPANS = "array<struct<kind: string, start: int, end: int>>"

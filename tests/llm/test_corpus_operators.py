@@ -283,3 +283,50 @@ def test_short_and_unspaced_items_are_found(spark):
     items = spark.createDataFrame([(1, "forty two"), (2, "昨日東京で新しい本を買いました"), (3, ""), (4, None), (5, "!")], "item_id long, text string")
     got = {(r.doc_id, r.item_id) for r in decontamination.contained_items(docs, items).collect()}
     assert got == {(1, 1), (5, 1), (3, 2)}
+
+
+def test_mixture_weights_from_steps_equal_those_from_exact_shares(spark, sf0001):
+    """Deleted counts are gathered in steps; the weights that they give stay within a hundredth of unrounded ones."""
+    texts = [r.text or "" for r in spark.read.parquet(f"{sf0001}/documents.parquet").orderBy("doc_id").collect()]
+    lines = [[*[w.lower() for w in WORDS.findall(t)], None] for t in texts]
+    word = Counter(w for line in lines for w in line)
+    pairs = [p for line in lines for p in zip([None, *line], line)]
+    pair, tokens = Counter(pairs), sum(word.values())
+    rows = np.array([(word[a], (pair[a, b] - 1) / max(word[a] - 1, 1), word[b] - 1) for a, b in pairs], dtype=float)
+    bucket = language_model._bucket(rows[:, 0])
+    marks = [language_model.TOKENS, language_model.KINDS]
+    got = language_model.mixture_weights(
+        np.r_[bucket, marks], np.r_[language_model._step(rows[:, 1]), 0, 0], np.r_[language_model._step(rows[:, 2]), 0, 0],
+        np.r_[np.ones(len(rows), np.int64), tokens, len(word) - 1])[2:].reshape(-1, 3)
+    checked = 0
+    for b in np.unique(bucket):
+        shares = np.column_stack([rows[bucket == b, 1], rows[bucket == b, 2] / (tokens - 1), np.full((bucket == b).sum(), 1 / len(word))])
+        mix = np.full(3, 1 / 3)
+        for _ in range(100):
+            parts = shares * mix
+            mix = (parts / parts.sum(axis=1, keepdims=True)).mean(axis=0)
+        assert np.abs(got[b] - mix).max() < 0.01, (b, got[b], mix)
+        checked += 1
+    assert checked > 5
+
+
+def test_the_field_learns_from_every_mention(spark):
+    text = " ".join(f"user{i}@mail.example 10.0.0.{i % 250}" for i in range(500))  # made-up addresses
+    docs = spark.createDataFrame([(text,), (None,), ("",), ("call +1 555 555 0100",)], "text string").repartition(3)
+    whole, alone = personal_data.fit(docs), personal_data.train([text, "call +1 555 555 0100"])
+    for part in ("shape", "chain", "skip"):
+        assert np.allclose(getattr(whole, part), getattr(alone, part))
+    assert sum(n for (part, _, _), n in personal_data.evidence(text).items() if part == personal_data.SHAPE) == 1000
+
+
+def test_parts_of_an_article_stay_whatever_their_ids_say():
+    """Made-up page whose headings and sections have ids like those that site generators derive from their words."""
+    prose = "A sentence with enough words to be part of an article, more or less. " * 3
+    parts = ['h2 id="related-work"', 'h2 id="search"', 'h2 id="comments"', 'p id="share-price"', 'section id="notice-of-appeal"', 'div class="banner-text"']
+    body = "".join(f"<{p}>part{i}</{p.split()[0]}><p>{prose}</p>" for i, p in enumerate(parts))
+    text = html_text.main_text(f'<nav>menu</nav><article><h1>Title</h1>{body}<div class="related-posts">elsewhere</div></article>'
+                               f'<div class="comments-area">{prose} remark</div>')
+    assert text.startswith("Title part0 ") and all(f"part{i}" in text for i in range(6))
+    assert not any(w in text for w in ("menu", "elsewhere", "remark"))
+    assert html_text.main_text("<article><h1>T</h1><ul>" + "<li>item" * 20_000 + "</ul></article>") == "T" + " item" * 20_000
+    html_text.main_text(f'<div class="{"nav_1_" * 5000}x">{prose}</div>')
