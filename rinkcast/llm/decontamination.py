@@ -21,8 +21,8 @@ from rinkcast.llm.keys import broadcast_if_small, stored
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
 
-# Characters of scripts that put no spaces between words; each counts as a word.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
+# Characters of scripts that put no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese); each counts as a word.
+UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u4DBF\u4E00-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}]"
 
 # The same result in DuckDB for items of five words or more with spaces between them, by comparing every shingle of every document.
 CONTAINED_ITEMS_SQL = r"""
@@ -53,7 +53,7 @@ def _shingles(table: DataFrame, id_column: str, text_column: str, of_words, widt
     ``widths`` are the numbers of words. Without them, a text has shingles of
     ``SHINGLE_WORDS``, or is itself the only one if it is shorter.
     """
-    words = table.select(F.col(id_column).alias("id"), _words(text_column).alias("words")).where(F.get("words", F.lit(0)) != "")
+    words = table.select(F.col(id_column).alias("id"), _words(text_column).alias("words"))
 
     def made(width: int) -> Column:
         starts = F.sequence(F.lit(0), F.size("words") - width)
@@ -62,9 +62,9 @@ def _shingles(table: DataFrame, id_column: str, text_column: str, of_words, widt
     if widths is None:
         whole = F.when(F.size("words") >= SHINGLE_WORDS, made(SHINGLE_WORDS))
         for width in range(1, SHINGLE_WORDS):
-            whole = whole.when(F.size("words") == width, made(width))
+            whole = whole.when((F.size("words") == width) & (F.get("words", F.lit(0)) != ""), made(width))
         return words.select("id", F.explode(whole).alias("shingle"))
-    parts = [words.where(F.size("words") >= w).select("id", F.explode(made(w)).alias("shingle")) for w in widths]
+    parts = [words.where((F.size("words") >= w) if w > 1 else (F.get("words", F.lit(0)) != "")).select("id", F.explode(made(w)).alias("shingle")) for w in widths]
     return reduce(DataFrame.union, parts)
 
 
