@@ -6,10 +6,15 @@ its distinct keys once, in sorted arrays split over the keys' owners; an owner
 joins what all blocks sent for its range of keys and answers each block in the
 order in which it asked. A key that fills a third of the corpus still sends one
 entry per block, so no owner gets more than a few.
+
+Each block may send a row to each owner. So that their number follows the corpus
+and not its square, blocks grow with the root of its size, up to what a task can
+hold; in larger corpora the rows get shorter instead.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOCS_PER_BLOCK = 2000
+BYTES_PER_ROW = 1 << 15  # text behind each exchanged row
+LARGEST_BLOCK = 1 << 25  # bytes of text that a task can hold with all its hashes
 LAST_ID = 2**63 - 1
 IN_ORDER = [("id", "ascending"), ("text", "ascending")]
 ASK = "owner int, block int, keys binary, data binary"
@@ -96,18 +102,26 @@ def word_hashes(texts: list[str], fold_case: bool = False) -> tuple[np.ndarray,
     return mixed(hashes), per_text
 
 
+def block_count(size: int) -> int:
+    """Blocks for ``size`` bytes of text."""
+    return max(1, math.ceil(math.sqrt(size / BYTES_PER_ROW)), math.ceil(size / LARGEST_BLOCK))
+
+
 class Blocks:
     """Documents dealt into blocks by their id: columns block, id, text and what ``extra`` names.
 
     All steps start from the same shuffled blocks, which Spark writes once. Ids
     are whole numbers; a null id counts as the last one and null texts as empty.
+    Rows without an id are dealt by their texts.
     """
 
-    def __init__(self, docs: DataFrame, id_column: str, text_column: str, extra: dict[str, Column] | None = None,
-                 docs_per_block: int = DOCS_PER_BLOCK):
-        self.count = max(1, -(-docs.count() // docs_per_block))
+    def __init__(self, docs: DataFrame, id_column: str, text_column: str, extra: dict[str, Column] | None = None):
+        row_bytes = F.coalesce(F.octet_length(F.col(text_column)), F.lit(0)) + 1
+        size = docs.agg(F.sum(row_bytes.cast("long"))).first()[0] or 0
+        self.count = block_count(size)
+        place = F.when(F.col(id_column).isNull(), F.xxhash64(F.col(text_column))).otherwise(F.xxhash64(F.col(id_column)))
         self.docs = docs.select(
-            F.pmod(F.xxhash64(F.col(id_column)), F.lit(self.count)).cast("int").alias("block"),
+            F.pmod(place, F.lit(self.count)).cast("int").alias("block"),
             F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column), F.lit("")).alias("text"),
             *[c.alias(name) for name, c in (extra or {}).items()])
 

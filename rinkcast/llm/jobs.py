@@ -66,10 +66,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_model(spark: SparkSession, docs: DataFrame, tables_dir: str) -> quality.QualityModel:
-    """A model from the labels outside fold 2 of 4, which stays for measuring it."""
-    labels = read_table(spark, tables_dir, "labels").where((_fold("doc_id", 4) != 2) & F.col("quality").isNotNull())
-    prior = labels.agg(F.avg("quality")).first()[0]
-    return quality.fit(docs.where(_fold("doc_id", 4) != 2), labels.where("quality = 1"), 0.5 if prior is None else float(prior))
+    """A model from the good documents outside fold 2 of 4, which stays for measuring it."""
+    trusted = read_table(spark, tables_dir, "labels").where((_fold("doc_id", 4) != 2) & (F.col("quality") == 1))
+    return quality.fit(docs.where(_fold("doc_id", 4) != 2), trusted)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

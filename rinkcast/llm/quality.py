@@ -1,6 +1,6 @@
 """Quality scores learned from trusted positives and unlabelled text.
 
-Positive-unlabelled learning: with the share of good documents known, the risk
+Positive-unlabelled learning: with the share of good documents estimated, the risk
 of calling unlabelled text bad, less the part of it that good documents cause,
 estimates the risk on bad documents without a single bad example. The
 non-negative form keeps that estimate from falling below zero, which is where
@@ -97,6 +97,35 @@ def train(positives: np.ndarray, unlabelled: np.ndarray, prior: float, hidden: i
     return QualityModel(mean, scale, weights)
 
 
+def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good rows among ``unlabelled``, from these and good rows alone.
+
+    A model learns to tell the two kinds apart on every other row. On the rest,
+    above some score hardly any row is bad, so that unlabelled rows are as much
+    rarer there than good ones as good rows are rare among them. The best such
+    score has the smallest ratio, with an allowance for the few rows that high
+    scores have. That ratio is an upper bound. A model with a somewhat smaller
+    share still sets bad rows apart, one with a larger share no longer does: what
+    the former finds good among rows that it did not learn from gives the
+    estimate. Without rows of both kinds, the share is a half.
+    """
+    if min(len(positives), len(unlabelled)) < 2:
+        return 0.5
+    model = train(positives[::2], unlabelled[::2], 0.5)
+    good, mixed = np.sort(model.scores(positives[1::2])), np.sort(model.scores(unlabelled[1::2]))
+    above_good = 1 - np.arange(len(good)) / len(good)
+    above_mixed = 1 - np.searchsorted(mixed, good) / len(mixed)
+    doubt = np.sqrt(np.log(40) / 2 / len(good)) + np.sqrt(np.log(40) / 2 / len(mixed))
+    best = np.argmin((above_mixed + doubt) / above_good)
+    bound = min(above_mixed[best] / above_good[best], 1)
+    estimates = []
+    for half in (0, 1):
+        model = train(positives[half::2], unlabelled[half::2], 0.95 * bound)
+        good, mixed = ((model.scores(rows[1 - half::2]) >= 0.5).mean() for rows in (positives, unlabelled))
+        estimates.append(min(mixed / good, 1) if good else bound)
+    return float(np.mean(estimates))
+
+
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [features(t.as_py() or "") for t in batch.column("text")]
@@ -104,10 +133,12 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                                          names=["trusted", "features"])
 
 
-def fit(docs: DataFrame, trusted: DataFrame, prior: float, id_column: str = "doc_id", text_column: str = "text",
+def fit(docs: DataFrame, trusted: DataFrame, prior: float | None = None, id_column: str = "doc_id", text_column: str = "text",
         sample_rows: int = 10_000) -> QualityModel:
     """Learn from ``trusted`` (ids of good documents) and from ``docs`` as unlabelled text.
 
+    ``prior`` is the share of good documents in ``docs``; without it, it is estimated.
+
     ``sample_rows`` bounds each of the two samples, which the driver holds as
     feature rows; they are the rows with the smallest hashes of their ids, so
     the same tables give the same model on any cluster.
@@ -125,7 +156,7 @@ def fit(docs: DataFrame, trusted: DataFrame, prior: float, id_column: str = "doc
     # The sum of the rows must not depend on the order in which tasks end.
     order = np.lexsort(table.T) if len(rows) else []
     table, good = table[order].astype(np.float64), rows["trusted"].to_numpy(dtype=bool)[order]
-    return train(table[good], table[~good], prior)
+    return train(table[good], table[~good], estimate_prior(table[good], table[~good]) if prior is None else prior)
 
 
 def quality_scores(docs: DataFrame, model: QualityModel, text_column: str = "text",

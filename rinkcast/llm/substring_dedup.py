@@ -73,7 +73,7 @@ def remove_repeated_passages(docs: DataFrame, id_column: str = "doc_id", text_co
     also starts earlier: in a text with a smaller id, or earlier in the same
     text. Windows are judged on the texts as given. Kept words are joined by one
     space. Null texts have no words. Rows with the same id count in the order of
-    their texts; rows without an id come last. ``window_words`` is 13 or more.
+    their texts; rows without an id come last, in an order that their texts fix. ``window_words`` is 13 or more.
     """
     if window_words < PERIOD:
         raise ValueError(f"window_words must be at least {PERIOD}")
