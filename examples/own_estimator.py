@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ class RidgeModel:
         self.model = model
 
     def transform(self, table: DataFrame) -> DataFrame:
-        return self.model.transform(table.withColumn("_vector", array_to_vector("features"))).drop("_vector")
+        return self.model.transform(table)
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.model.write().overwrite().save(path)
@@ -35,11 +34,10 @@ class Ridge:
     """Least squares plus the sum of squared weights; the constant is free and features are not scaled."""
 
     def fit(self, table: DataFrame) -> RidgeModel:
-        rows = table.select("label", array_to_vector("features").alias("_vector"))
         # Spark weighs the penalty against the mean squared error of labels scaled to deviation 1.
-        size = rows.agg(F.count("*").alias("n"), F.stddev_pop("label").alias("deviation")).first()
-        regression = LinearRegression(featuresCol="_vector", regParam=size.deviation / size.n, standardization=False, solver="normal")
-        return RidgeModel(regression.fit(rows))
+        size = table.agg(F.count("*").alias("n"), F.stddev_pop("label").alias("deviation")).first()
+        regression = LinearRegression(regParam=size.deviation / size.n, standardization=False, solver="normal")
+        return RidgeModel(regression.fit(table))
 
     def load(self, spark: SparkSession, path: str) -> RidgeModel:
         return RidgeModel(LinearRegressionModel.load(path))

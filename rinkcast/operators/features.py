@@ -1,18 +1,24 @@
 """Feature layout shared by training and scoring.
 
-A window of k seasons becomes, per slot (oldest first, suffixes none, _1, _2):
-games played, the twelve statistics, and 0/1 indicators of team and position
-over a vocabulary frozen when the training data is built. Missing numbers are
-0. Columns are ordered by name, so training and scoring frames with the same
-vocabulary have exactly the same layout. playerId, season, name and past
+A window of k seasons becomes one vector: first games played and the twelve
+statistics of every slot (oldest first, suffixes none, _1, _2), then 0/1
+indicators of team and position over a vocabulary frozen when the training data
+is built. Missing numbers are 0. The layout follows from horizon and vocabulary
+alone, so training and scoring rows share it. playerId, season, name and past
 fantasy points are never features.
+
+A vector stores its non-zero values where that is shorter. A row thus costs the
+same with thirty teams as with thousands, and no team is ever a column.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler, VectorSizeHint
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rinkcast.functions.columns import q, sql_str
@@ -64,29 +70,47 @@ def one_hot(df: DataFrame, vocab: Vocabulary, drop: tuple[str, ...] = ("name",))
 
 
 def feature_names(horizon: int, vocab: Vocabulary) -> list[str]:
-    """Feature columns of a horizon, in name order."""
-    names = []
-    for s in range(horizon):
-        sfx = slot_suffix(s)
-        names += [c + sfx for c in NUMERIC_SLOT_COLUMNS]
-        names += [f"{c}_{v}{sfx}" for c, levels in vocab.levels.items() for v in levels]
-    return sorted(names)
-
-
-def feature_frame(windows: DataFrame, horizon: int, vocab: Vocabulary,
-                  keep: list[str]) -> DataFrame:
-    """``keep`` columns plus the horizon's features (NULLs as 0), in layout order."""
-    exprs = []
-    for s in range(horizon):
-        sfx = slot_suffix(s)
-        exprs += [f"CAST(coalesce({q(c + sfx)}, 0) AS DOUBLE) AS {q(c + sfx)}"
-                  for c in NUMERIC_SLOT_COLUMNS]
-        exprs += [e.replace(" AS INT)", " AS DOUBLE)") for e in one_hot_exprs(vocab, sfx)]
-    projected = windows.selectExpr(*[q(k) for k in keep], *exprs)
-    return projected.select(*keep, *feature_names(horizon, vocab))
-
-
-def features_array(df: DataFrame, names: list[str], output: str = "features") -> DataFrame:
-    """Pack feature columns into one ``array<double>`` column."""
-    packed = F.expr("array(" + ", ".join(q(n) for n in names) + ")")
-    return df.withColumn(output, packed).drop(*names)
+    """What each place of a horizon's feature vector holds."""
+    slots = [slot_suffix(s) for s in range(horizon)]
+    return [c + s for s in slots for c in NUMERIC_SLOT_COLUMNS] + [
+        f"{c}_{v}{s}" for s in slots for c, levels in sorted(vocab.levels.items()) for v in levels]
+
+
+def feature_vectors(windows: DataFrame, horizon: int, vocab: Vocabulary, keep: list[str],
+                    arrays: dict[str, int] | None = None) -> DataFrame:
+    """``keep`` columns plus ``features``, a vector with the places of ``feature_names``.
+
+    Missing and unknown categories set no indicator. ``arrays`` names array
+    columns with their lengths; their values follow slot by slot, NULLs as 0.
+    """
+    slots = [slot_suffix(s) for s in range(horizon)]
+    numbers = [c + s for s in slots for c in NUMERIC_SLOT_COLUMNS]
+    levels = {c + s: list(known) for s in slots for c, known in sorted(vocab.levels.items()) if known}
+    lengths = {a + s: n for s in slots for a, n in (arrays or {}).items()}
+    rows = windows.select(
+        *keep, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(f"_in_{c}") for c in numbers],
+        *[F.col(c).alias(f"_level_{c}") for c in levels],
+        *[array_to_vector(F.transform(c, lambda v: F.coalesce(v, F.lit(0.0)))).alias(f"_in_{c}") for c in lengths])
+    if levels:
+        places, indicators = [f"_place_{c}" for c in levels], [f"_in_{c}" for c in levels]
+        # Missing and unknown values share one further place, which the encoder leaves out.
+        for c, known in levels.items():
+            rows = StringIndexerModel.from_labels(known, f"_level_{c}", f"_place_{c}", handleInvalid="keep").transform(rows)
+        rows = OneHotEncoder(inputCols=places, outputCols=indicators).fit(rows).transform(rows)
+    for c, n in lengths.items():
+        rows = VectorSizeHint(inputCol=f"_in_{c}", size=n).transform(rows)
+    together = VectorAssembler(inputCols=[f"_in_{c}" for c in [*numbers, *levels, *lengths]],
+                               outputCol="features", handleInvalid="keep")
+    return together.transform(rows).select(*keep, "features")
+
+
+def as_vector(df: DataFrame, column: str) -> Column:
+    """A features column as a vector, whether it holds vectors or ``array<double>``."""
+    return F.col(column) if isinstance(df.schema[column].dataType, VectorUDT) else array_to_vector(F.col(column))
+
+
+def stored_places(vector: Column) -> Column:
+    """A vector's stored places and their values, as ``struct<places array<int>, values array<double>>``."""
+    parts = F.unwrap_udt(vector)
+    every = F.transform(parts["values"], lambda _, i: i)
+    return F.struct(F.coalesce(parts["indices"], every).alias("places"), parts["values"].alias("values"))

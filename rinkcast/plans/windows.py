@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rinkcast.operators.features import (feature_frame, feature_names, features_array,
-                                         fit_vocabulary, one_hot)
+from rinkcast.operators.features import feature_names, feature_vectors, fit_vocabulary, one_hot, stored_places
 from rinkcast.operators.windows import histories, slot_suffix, unique_rows, windows_of
 from rinkcast.plans.panel import PANEL_COLUMNS, build_panel
 from rinkcast.session import reliable_checkpoint, scratch_path
@@ -141,15 +140,14 @@ def one_hot_encode(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Full training rows per horizon: label and the feature array in layout order."""
+    """Full training rows per horizon: the label and the stored places of the feature vector with their values."""
     panel = build_panel(spark, tables_dir)
     vocab = fit_vocabulary(panel)
     rows = reliable_checkpoint(season_histories(unique_panel_of(panel)))
     frames = []
     for k in HORIZONS:
-        f = feature_frame(labelled_of(rows, k), k, vocab,
-                          ["playerId", "horizon", "target_season", "label"])
-        frames.append(features_array(f, feature_names(k, vocab)))
+        f = feature_vectors(labelled_of(rows, k), k, vocab, ["playerId", "horizon", "target_season", "label"])
+        frames.append(f.withColumn("features", stored_places(F.col("features"))))
     return _stack(frames)
 
 
@@ -161,6 +159,6 @@ def scoring_feature_set(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = latest_season(rows)
     frames = []
     for k in HORIZONS:
-        f = feature_frame(current_of(rows, k, latest), k, vocab, ["playerId", "horizon"])
-        frames.append(features_array(f, feature_names(k, vocab)))
+        f = feature_vectors(current_of(rows, k, latest), k, vocab, ["playerId", "horizon"])
+        frames.append(f.withColumn("features", stored_places(F.col("features"))))
     return _stack(frames)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from examples.own_estimator import Ridge, own_estimator_ensemble
@@ -32,7 +33,8 @@ def _table(spark, n=200):
     draw = np.random.default_rng(4)
     x = draw.normal(size=(n, 3)) * [1.0, 50.0, 0.1]
     rows = [(i, 2020, [float(v) for v in r], float(r @ [2.0, -1.0, 30.0] + 7 + draw.normal())) for i, r in enumerate(x)]
-    return spark.createDataFrame(rows, "playerId long, target_season int, features array<double>, label double")
+    table = spark.createDataFrame(rows, "playerId long, target_season int, features array<double>, label double")
+    return table.withColumn("features", array_to_vector("features"))
 
 
 def test_a_stopped_run_keeps_its_members_and_goes_on(spark, tmp_path):
@@ -55,7 +57,7 @@ def test_a_stopped_run_keeps_its_members_and_goes_on(spark, tmp_path):
 def test_ridge_solves_the_stated_least_squares(spark):
     table = _table(spark)
     rows = table.collect()
-    x, y = np.array([r.features for r in rows]), np.array([r.label for r in rows])
+    x, y = np.array([r.features.toArray() for r in rows]), np.array([r.label for r in rows])
     centred = x - x.mean(axis=0)
     weights = np.linalg.solve(centred.T @ centred + np.eye(3), centred.T @ (y - y.mean()))
     expected = y.mean() + centred @ weights

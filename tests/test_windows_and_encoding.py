@@ -7,7 +7,9 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rinkcast.operators.features import Vocabulary, one_hot
+from rinkcast.models.forest import ForestParams, ForestRegressor
+from rinkcast.models.neural import NeuralParams, NeuralRegressor
+from rinkcast.operators.features import Vocabulary, feature_names, feature_vectors, one_hot
 from rinkcast.operators.ranking import rank_rows
 from rinkcast.operators.windows import consecutive_windows
 from rinkcast.plans.panel import PANEL_COLUMNS, ordinal_encode_frame
@@ -73,3 +75,38 @@ def test_bucketed_ranking_equals_plain_window(spark):
         w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), F.col("id").asc_nulls_last())
         plain = df.withColumn("r", fn.over(w).cast("long"))
         assert ours.exceptAll(plain).count() == 0 and plain.exceptAll(ours).count() == 0
+
+
+def test_feature_vectors_follow_their_names(spark):
+    """Missing and unknown teams set no indicator, missing numbers are 0, and array values come last."""
+    known = Vocabulary({"team": ("AAA", "BBB"), "position": ()})
+    panel = _panel(spark).filter("playerId = 1").withColumns({
+        "team": F.expr("CASE season WHEN 2010 THEN 'BBB' WHEN 2011 THEN NULL WHEN 2012 THEN 'new' ELSE team END"),
+        "Goals": F.when(F.col("season") != 2011, F.col("season").cast("double")),
+        "more": F.array(F.col("season").cast("double"), F.lit(None).cast("double"))})
+    rows = feature_vectors(labelled_windows(panel, 2, ("more",)), 2, known, ["target_season"], {"more": 2}).collect()
+    names = [*feature_names(2, known), "more", "more_null", "more_1", "more_1_null"]
+    found = {r.target_season: dict(zip(names, r.features.toArray(), strict=True)) for r in rows}
+    picked = ["Goals", "Goals_1", "team_AAA", "team_BBB", "team_AAA_1", "team_BBB_1", "more", "more_null", "more_1"]
+    assert {s: [f[n] for n in picked] for s, f in found.items()} == {
+        2012: [2010, 0, 0, 1, 0, 0, 2010, 0, 2011], 2013: [0, 2012, 0, 0, 0, 0, 2011, 0, 2012]}
+
+
+def test_thousands_of_teams_cost_no_columns(spark):
+    """Each row stores the few values it has, and both kinds of model learn from them."""
+    teams = tuple(f"T{i:04d}" for i in range(5000))
+    seasons = spark.range(900).select(
+        F.col("id").alias("playerId"), F.explode(F.array(F.lit(2020), F.lit(2021))).alias("season"))
+    panel = seasons.select(
+        "playerId", "season", F.lit("n").alias("name"), F.format_string("T%04d", F.col("playerId") * 7 % 5000).alias("team"),
+        F.lit("C").alias("position"), *[F.lit(0.0).alias(c) for c in PANEL_COLUMNS[5:-1] if c != "Goals"],
+        (F.col("playerId") % 10).cast("double").alias("Goals"), (F.col("playerId") % 10 * 5.0).alias("Fantasy_Points"))
+    rows = feature_vectors(labelled_windows(panel, 1), 1, Vocabulary({"team": teams, "position": ("C",)}),
+                           ["playerId", "label"]).persist()
+    assert rows.columns == ["playerId", "label", "features"]
+    first = rows.first().features
+    assert first.size == len(teams) + 14 and len(first.indices) <= 3
+    for estimator in (ForestRegressor(ForestParams(num_trees=2, max_depth=5, partitions=2)),
+                      NeuralRegressor(NeuralParams(hidden=16, rounds=5, local_epochs=8, learning_rate=0.02, partitions=1))):
+        error = estimator.fit(rows).transform(rows).agg(F.avg(F.abs(F.col("label") - F.col("prediction")))).first()[0]
+        assert error < 0.5 * 12.5, estimator     # predicting the mean errs by 12.5
