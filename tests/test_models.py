@@ -109,3 +109,18 @@ def test_identity_reads_few_feed_columns(spark, sf001):
     plan = latest_identity(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scans = [s for s in re.findall(r"ReadSchema: struct<([^\n]*)", plan) if "playerId" in s]
     assert scans and all(s.count(":") <= 16 for s in scans)
+
+
+def test_large_partitions_take_larger_batches():
+    """A pass over many rows in the small batches of a small table took minutes and learned nothing more."""
+    from rinkcast.models.neural import _flatten, _init_weights, _local_adam
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(40_000, 3))
+    sizes = {}
+    for n in (3000, 40_000):
+        taken = []
+        _local_adam(_flatten(_init_weights(3, 4, 1)), lambda i: taken.append(len(i)) or x[i], x[:n, 0], 3,
+                    NeuralParams(hidden=4, local_epochs=1), np.random.default_rng(1))
+        assert sum(taken) == n
+        sizes[n] = max(taken)
+    assert sizes == {3000: 32, 40_000: 200}
