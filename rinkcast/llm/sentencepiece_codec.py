@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-CACHED_WORDS = 400_000
+CACHED_WORDS = 100_000   # about 50 MB in each Python worker, which keeps them between stages
 
 
 def default_model() -> str:
