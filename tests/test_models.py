@@ -124,3 +124,13 @@ def test_large_partitions_take_larger_batches():
         assert sum(taken) == n
         sizes[n] = max(taken)
     assert sizes == {3000: 32, 40_000: 200}
+
+
+def test_weights_that_fade_out_become_zero():
+    """As subnormal numbers, the weights of idle units made a training step several times slower."""
+    from rinkcast.models.neural import _local_adam
+    rng = np.random.default_rng(3)
+    y = rng.normal(size=200)
+    weights = _local_adam(np.full(3 * 4 + 4 + 4 + 1, 1e-310), np.zeros((200, 3)).__getitem__, y, 3,
+                          NeuralParams(hidden=4, local_epochs=2, alpha=1e-6), rng)
+    assert weights.dtype == float and not np.any((weights != 0) & (np.abs(weights) < 1e-30))
