@@ -22,3 +22,9 @@ def test_odd_lines_are_parsed_or_rejected_and_never_stop_the_job(spark):
     assert rows[14].team == rows[14].pos == ""
     rejected = {r.line_no: (r.line, r.reason) for r in rejected_lines(lines).collect()}
     assert rejected == {n: (LINES[n], "not_integer" if n in (9, 10, 15) else "field_count") for n in (7, 8, 9, 10, 11, 12, 13, 15, 18)}
+
+
+def test_each_line_is_parsed_once(spark, capsys):
+    lines = spark.createDataFrame([("boxscore2015-1.csv", 3, LINES[4])], "file_name string, line_no int, line string")
+    parse_boxscore(lines).explain()
+    assert capsys.readouterr().out.count("from_csv(") == 1
