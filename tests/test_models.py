@@ -134,3 +134,34 @@ def test_weights_that_fade_out_become_zero():
     weights = _local_adam(np.full(3 * 4 + 4 + 4 + 1, 1e-310), np.zeros((200, 3)).__getitem__, y, 3,
                           NeuralParams(hidden=4, local_epochs=2, alpha=1e-6), rng)
     assert weights.dtype == float and not np.any((weights != 0) & (np.abs(weights) < 1e-30))
+
+
+def test_training_steps_follow_the_textbook():
+    """One step after another: gradient of the squared loss with its penalty, then Adam."""
+    from rinkcast.models.neural import _flatten, _init_weights, _local_adam, _unflatten
+    rng, p = np.random.default_rng(4), NeuralParams(hidden=5, local_epochs=3, alpha=2.0)
+    x, y = rng.normal(size=(70, 3)), rng.normal(size=70)      # batches of 32, 32 and 6 rows
+    w = start = _flatten(_init_weights(3, 5, 1)) + 0.01
+    drawn, m, v, t = np.random.default_rng(9), 0.0, 0.0, 0
+    for _ in range(3):
+        order = drawn.permutation(70)
+        for idx in (order[:32], order[32:64], order[64:]):
+            w0, b0, w1, b1 = _unflatten(w, 3, 5)
+            a = np.maximum(x[idx] @ w0 + b0, 0)
+            err = (a @ w1 + b1 - y[idx, None]) / len(idx)
+            da = err @ w1.T * (a > 0)
+            g = _flatten([x[idx].T @ da + 2 / 70 * w0, da.sum(0), a.T @ err + 2 / 70 * w1, err.sum(0)])
+            t, m, v = t + 1, 0.9 * m + 0.1 * g, 0.999 * v + 0.001 * g * g
+            w = w - 1e-3 * (m / (1 - 0.9 ** t)) / (np.sqrt(v / (1 - 0.999 ** t)) + 1e-8)
+    assert np.allclose(_local_adam(start, x.__getitem__, y, 3, p, np.random.default_rng(9)), w, rtol=0, atol=1e-12)
+
+
+def test_rounds_average_weights_in_one_python_process(spark, monkeypatch):
+    """Weights went from the training process to another one just to be added up, which took time to start."""
+    df = _planted(spark, 400).select("features", "label").cache()
+
+    def second_process(self):
+        raise AssertionError("weights leave the DataFrame")
+    monkeypatch.setattr(type(df), "rdd", property(second_process))
+    model = NeuralRegressor(NeuralParams(hidden=8, rounds=2, local_epochs=2)).fit(df)
+    assert model.weights.shape == (4 * 8 + 8 + 8 + 1,) and np.all(np.isfinite(model.weights))
